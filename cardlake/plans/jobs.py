@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.functions.scoring import DEFAULT_FRAUD_RATE, score_transactions as _score
-from cardlake.operators import layers, profiles, reports
+from cardlake.operators import layers, profiles, quality, reports
 from cardlake.plans import refresh
 from cardlake.session import new_run_dir
 from cardlake.sources.lakehouse import LakehousePaths, read_bronze, read_silver, write_bronze, write_silver
@@ -167,3 +167,48 @@ def card_transaction_history(spark: SparkSession, data_dir: str, card: str = "C9
 
     silver = silver_of_raw(spark, data_dir)
     return silver.where((F.col("card_id") == F.lit(card)) & F.col("transaction_date").between(F.lit(start), F.lit(end)))
+
+
+# Data-quality checks ------------------------------------------------------
+
+
+
+
+def high_risk_alerts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alert filter as a batch over the raw zone."""
+    return quality.high_risk_alerts_batch(_raw(spark, data_dir))
+
+
+def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the rows bronze or silver reject in the lakehouse's quarantine table."""
+    paths = LakehousePaths(new_run_dir(spark, "lakehouse"))
+    quality.quarantine_rejected_rows(_raw(spark, data_dir)).write.mode("overwrite").parquet(paths.quarantine)
+    return spark.read.parquet(paths.quarantine)
+
+
+def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.landing_file_audit(_raw(spark, data_dir))
+
+
+def duplicate_transaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_transaction_report(_raw(spark, data_dir))
+
+
+def score_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.score_consistency_check(_raw(spark, data_dir))
+
+
+def domain_value_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.domain_value_violations(_raw(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_arrival_report(_raw(spark, data_dir))
+
+
+def gold_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.gold_consistency_check(_gold_table(spark, data_dir))
+
+
+def score_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.score_threshold_sweep(read_table(spark, data_dir, "auth_requests"))
