@@ -119,22 +119,35 @@ EVENT_TIME_SQL = (
     "ELSE {c} || '+00:00' END AS TIMESTAMPTZ) END"
 )
 
-BRONZE_SQL = f"""
+_BRONZE_SQL_TEMPLATE = """
 SELECT * FROM (
   SELECT transaction_id, card_id, customer_id, merchant, amount, currency, country, channel,
-         event_time_utc, is_high_risk, risk_score, {EVENT_TIME_SQL.format(c='event_time_utc')} AS event_time_utc_ts
-  FROM card_txns)
+         event_time_utc, is_high_risk, risk_score, {ts} AS event_time_utc_ts
+  FROM {source})
 WHERE transaction_id IS NOT NULL AND card_id IS NOT NULL AND amount IS NOT NULL
   AND NOT isnan(amount) AND event_time_utc_ts IS NOT NULL
 """
 
-SILVER_SQL = f"""
+_SILVER_SQL_TEMPLATE = """
 SELECT *, CAST(event_time_utc_ts AT TIME ZONE 'UTC' AS DATE) AS transaction_date,
        CAST(hour(event_time_utc_ts AT TIME ZONE 'UTC') AS INTEGER) AS transaction_hour,
        CASE WHEN risk_score >= 0.8 THEN 'HIGH' WHEN risk_score >= 0.4 THEN 'MEDIUM' ELSE 'LOW' END AS risk_level
-FROM ({BRONZE_SQL}) WHERE amount > 0
+FROM ({bronze}) WHERE amount > 0
 """
 
+
+def bronze_sql_over(source: str) -> str:
+    """Bronze rows of any relation holding the eleven transaction fields."""
+    return _BRONZE_SQL_TEMPLATE.format(ts=EVENT_TIME_SQL.format(c="event_time_utc"), source=source)
+
+
+def silver_sql_over(source: str) -> str:
+    return _SILVER_SQL_TEMPLATE.format(bronze=bronze_sql_over(source))
+
+
+BRONZE_SQL = bronze_sql_over("card_txns")
+SILVER_SQL = silver_sql_over("card_txns")
+
 # Exact sum of a double column: decimal sum of the finite values plus the plain
 # sum of the infinite ones.
 EXACT_SUM_SQL = (
@@ -142,19 +155,30 @@ EXACT_SUM_SQL = (
     "+ COALESCE(SUM(CASE WHEN isinf({c}) THEN {c} END), 0) END"
 )
 
-GOLD_SQL = f"""
+_GOLD_SQL_TEMPLATE = """
 SELECT card_id, transaction_date, tx_count, total_amount, max_amount, total_amount / tx_count AS avg_amount,
        avg_risk_score, high_risk_tx_count, max_risk_score, high_risk_ratio,
        CASE WHEN high_risk_ratio >= 0.3 THEN 1 ELSE 0 END AS is_card_high_risk_day,
        CASE WHEN max_risk_score >= 0.9 THEN 1 ELSE 0 END AS has_extreme_risk
 FROM (
   SELECT *, ((2000 * high_risk_tx_count + tx_count) // (2 * tx_count)) / 1000.0 AS high_risk_ratio FROM (
-    SELECT card_id, transaction_date, COUNT(*) AS tx_count, {EXACT_SUM_SQL.format(c='amount')} AS total_amount,
-           MAX(amount) AS max_amount, {EXACT_SUM_SQL.format(c='risk_score')} / COUNT(risk_score) AS avg_risk_score,
+    SELECT card_id, transaction_date, COUNT(*) AS tx_count, {amount_sum} AS total_amount,
+           MAX(amount) AS max_amount, {score_sum} / COUNT(risk_score) AS avg_risk_score,
            COUNT(*) FILTER (WHERE is_high_risk = 1) AS high_risk_tx_count, MAX(risk_score) AS max_risk_score
-    FROM ({SILVER_SQL}) GROUP BY card_id, transaction_date))
+    FROM ({silver}) GROUP BY card_id, transaction_date))
 """
 
+
+def gold_sql_over(source: str) -> str:
+    return _GOLD_SQL_TEMPLATE.format(
+        amount_sum=EXACT_SUM_SQL.format(c="amount"),
+        score_sum=EXACT_SUM_SQL.format(c="risk_score"),
+        silver=silver_sql_over(source),
+    )
+
+
+GOLD_SQL = gold_sql_over("card_txns")
+
 BRONZE_INGEST_SQL = BRONZE_SQL
 SILVER_TRANSFORM_SQL = SILVER_SQL
 GOLD_CARD_DAILY_FEATURES_SQL = GOLD_SQL
