@@ -390,3 +390,33 @@ SELECT CAST(r.fraud_rate AS DOUBLE) AS fraud_rate, (SELECT COUNT(*) FROM p) AS s
        (SELECT COUNT(*) FROM p WHERE pts > (1 - r.fraud_rate) * 100) / (SELECT COUNT(*) FROM p)::DOUBLE AS labelled_share
 FROM r
 """
+
+
+def csv_malformed_lines(lines: DataFrame, fields: int = len(TRANSACTION_COLUMNS)) -> DataFrame:
+    """Data lines of the landing feed that are not a well-shaped CSV record."""
+    from cardlake.functions.csvline import field_count, is_well_formed, strip_carriage_return
+
+    text = strip_carriage_return("line")
+    n = field_count(text)
+    reason = (
+        F.when(text == F.lit(""), F.lit("blank"))
+        .when(~is_well_formed(text), F.lit("bad_quoting"))
+        .when(n < fields, F.lit("too_few_fields"))
+        .when(n > fields, F.lit("too_many_fields"))
+    )
+    return (
+        lines.where(F.col("line_no") > 1)
+        .select("landing_file", "line_no", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+    )
+
+
+CSV_MALFORMED_LINES_SQL = """
+WITH t AS (SELECT landing_file, line_no, regexp_replace(line, '\\r$', '') AS l FROM landing_lines WHERE line_no > 1),
+c AS (SELECT *, regexp_full_match(l, '(?:"[^"]*(?:""[^"]*)*"|[^",]*)(?:,(?:"[^"]*(?:""[^"]*)*"|[^",]*))*') AS ok,
+             length(regexp_replace(l, '"[^"]*(?:""[^"]*)*"', '', 'g')) - length(replace(regexp_replace(l, '"[^"]*(?:""[^"]*)*"', '', 'g'), ',', '')) + 1 AS n
+      FROM t)
+SELECT landing_file, line_no, CASE WHEN l = '' THEN 'blank' WHEN NOT ok THEN 'bad_quoting'
+       WHEN n < 11 THEN 'too_few_fields' ELSE 'too_many_fields' END AS reason
+FROM c WHERE l = '' OR NOT ok OR n <> 11
+"""
