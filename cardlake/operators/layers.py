@@ -188,3 +188,8 @@ SELECT card_id, {EXACT_SUM_SQL.format(c='amount')} AS total_amount_sum
 FROM ({SILVER_SQL}) GROUP BY card_id
 ORDER BY total_amount_sum DESC NULLS LAST, card_id LIMIT 10
 """
+
+INCREMENTAL_REFRESH_SQL = GOLD_SQL
+GOLD_BACKFILL_DATES_SQL = f"""
+SELECT * FROM ({GOLD_SQL}) WHERE transaction_date BETWEEN DATE '2024-02-01' AND DATE '2024-02-07'
+"""

@@ -212,3 +212,47 @@ def gold_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_threshold_sweep(read_table(spark, data_dir, "auth_requests"))
+
+
+# Incremental and partial refreshes ----------------------------------------
+
+DEFAULT_CUTOFF = "2024-03-01T00:00:00Z"
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Build the lakehouse from rows landed up to ``cutoff``, then ingest the rows
+    landed after it, rewriting only the date partitions they touch."""
+    from pyspark.sql import functions as F
+
+    raw = _raw(spark, data_dir)
+    root = new_run_dir(spark, "lakehouse")
+    refresh.lakehouse_refresh(spark, raw.where(F.col("landed_at") <= refresh.instant_literal(cutoff)), root)
+    return refresh.incremental_refresh(spark, raw, root, cutoff)
+
+
+def gold_backfill_dates(spark: SparkSession, data_dir: str, start: dt.date = dt.date(2024, 2, 1),
+                        end: dt.date = dt.date(2024, 2, 7)) -> DataFrame:
+    """Store bronze, then rebuild silver and gold for an inclusive date range only."""
+    root = new_run_dir(spark, "lakehouse")
+    write_bronze(layers.to_bronze(_raw(spark, data_dir)), LakehousePaths(root).bronze)
+    return refresh.backfill_dates(spark, root, start, end)
+
+
+# Graph and model ----------------------------------------------------------
+
+
+def card_customer_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards grouped into connected clusters through shared customers."""
+    from cardlake.operators.components import card_customer_components as components
+
+    return components(layers.to_bronze(_raw(spark, data_dir)))
+
+
+def high_risk_label_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the label model on silver, store it, reload it and score every silver row."""
+    from cardlake.operators import model
+
+    silver = silver_of_raw(spark, data_dir)
+    path = f"{LakehousePaths(new_run_dir(spark, 'lakehouse')).models}/high_risk_label"
+    model.save_model(model.fit_label_model(silver), path)
+    return model.score_with_model(model.load_model(path), silver)
