@@ -49,6 +49,26 @@ def utc_hour(ts) -> Column:
 
 
 def format_event_time(ts) -> Column:
-    """ISO-8601 UTC text with six fraction digits and a +00:00 offset."""
-    wall_clock = F.convert_timezone(None, F.lit("UTC"), as_col(ts).cast("timestamp_ntz"))
-    return F.concat(F.date_format(wall_clock, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
+    """ISO-8601 UTC text with six fraction digits and a +00:00 offset.
+
+    Built from epoch microseconds, so the session time zone plays no part.
+    """
+    micros = F.unix_micros(as_col(ts))
+    of_day = F.pmod(micros, F.lit(MICROS_PER_DAY))
+
+    def part(unit: int, modulo: int, width: int) -> Column:
+        value = F.pmod(F.floor(of_day / F.lit(unit)), F.lit(modulo)).cast("long")
+        return F.lpad(value.cast("string"), width, "0")
+
+    return F.concat(
+        F.date_format(utc_date(ts), "yyyy-MM-dd"),
+        F.lit("T"),
+        part(MICROS_PER_HOUR, 24, 2),
+        F.lit(":"),
+        part(60_000_000, 60, 2),
+        F.lit(":"),
+        part(1_000_000, 60, 2),
+        F.lit("."),
+        F.lpad(F.pmod(of_day, F.lit(1_000_000)).cast("string"), 6, "0"),
+        F.lit("+00:00"),
+    )
