@@ -40,47 +40,65 @@ def decoded_fields(struct_col: str = "payload") -> list[Column]:
     return [F.col(f"{struct_col}.{name}").alias(name) for name in TRANSACTION_COLUMNS]
 
 
-# JSON types each declared key may hold, as reported by schema_of_variant.
-_TEXT_TYPES = ["STRING"]
-_NUMBER_PREFIXES = ("BIGINT", "DOUBLE", "DECIMAL", "FLOAT", "INT")
-_INTEGER_TYPES = ["BIGINT"]
+# JSON types (as schema_of_variant names them, without precision) each kind of
+# declared field may hold; VOID is JSON null, allowed everywhere.
+_ALLOWED_TYPES = {
+    "text": ["STRING", "VOID"],
+    "integer": ["BIGINT", "VOID"],
+    "number": ["BIGINT", "DOUBLE", "DECIMAL", "FLOAT", "INT", "VOID"],
+}
 
 
-def _type_ok(type_name: Column, field: T.StructField) -> Column:
+def _kind(field: T.StructField) -> str:
     if isinstance(field.dataType, T.StringType):
-        allowed = type_name.isin(_TEXT_TYPES)
-    elif isinstance(field.dataType, T.IntegerType):
-        allowed = type_name.isin(_INTEGER_TYPES)
-    else:
-        allowed = F.lit(False)
-        for prefix in _NUMBER_PREFIXES:
-            allowed = allowed | type_name.startswith(prefix)
-    return allowed | (type_name == F.lit("VOID"))
+        return "text"
+    if isinstance(field.dataType, T.IntegerType):
+        return "integer"
+    return "number"
 
 
-def payload_fault(value) -> Column:
+_VARIANT_FIELDS = T.StructType([T.StructField(f.name, T.VariantType(), True) for f in TRANSACTION.fields])
+
+
+def _base_type(type_name: Column) -> Column:
+    """'DECIMAL(2,1)' -> 'DECIMAL'; object and array types keep their leading word."""
+    return F.regexp_extract(type_name, r"^[A-Z]+", 0)
+
+
+def json_key_types(value) -> Column:
+    """Struct of the JSON type of each declared key's value (NULL when the key is
+    absent, 'VOID' for JSON null), or NULL unless the payload is valid UTF-8
+    text holding one JSON object. Keys are matched case-sensitively."""
+    value = as_col(value)
+    text = payload_text(value)
+    is_object = F.coalesce(F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT"), F.lit(False))
+    members = F.from_json(text, _VARIANT_FIELDS)
+    types = F.struct(*[_base_type(F.schema_of_variant(members[f.name])).alias(f.name) for f in TRANSACTION.fields])
+    return F.when(F.is_valid_utf8(value) & is_object, types)
+
+
+def payload_fault(value, key_types) -> Column:
     """First way a payload breaks the declared schema, or NULL if it does not.
 
+    ``key_types`` is :func:`json_key_types` of the payload, computed in an
+    earlier projection.
+
     'null_value'      the payload is NULL
     'not_json_object' not UTF-8 text holding one complete JSON object
     'missing_field'   a declared key is absent (keys are case-sensitive)
     'wrong_type'      a declared key holds a value of the wrong JSON type;
                       JSON null is allowed for every field
     """
-    value = as_col(value)
-    text = payload_text(value)
-    parsed = F.try_parse_json(text)
-    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
-    valid_text = F.is_valid_utf8(value) & is_object
+    value, key_types = as_col(value), as_col(key_types)
     missing = F.lit(False)
     wrong = F.lit(False)
     for field in TRANSACTION.fields:
-        member = F.try_variant_get(parsed, f"$.{field.name}", "variant")
-        missing = missing | member.isNull()
-        wrong = wrong | (member.isNotNull() & ~_type_ok(F.schema_of_variant(member), field))
+        type_name = key_types[field.name]
+        missing = missing | type_name.isNull()
+        wrong = wrong | ~type_name.isin(_ALLOWED_TYPES[_kind(field)])
     return (
         F.when(value.isNull(), F.lit("null_value"))
-        .when(~valid_text, F.lit("not_json_object"))
+        .when(key_types.isNull(), F.lit("not_json_object"))
         .when(missing, F.lit("missing_field"))
         .when(wrong, F.lit("wrong_type"))
     )

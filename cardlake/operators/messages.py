@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.functions.codec import decode_payload, decoded_fields, payload_fault, payload_text
+from cardlake.functions.codec import decode_payload, decoded_fields, json_key_types, payload_fault, payload_text
 from cardlake.functions.times import parse_event_time
 from cardlake.schemas import DECODED_MESSAGE, TRANSACTION_COLUMNS
 
@@ -48,11 +48,16 @@ def positioned_alerts(messages: DataFrame) -> DataFrame:
 
 def message_quarantine(messages: DataFrame) -> DataFrame:
     """Messages whose payload breaks the declared schema, with the first reason
-    and the raw payload kept for inspection."""
-    return (
-        messages.select("partition", "offset", "value", payload_fault("value").alias("reason"))
-        .where(F.col("reason").isNotNull())
-        .select("partition", "offset", "reason", "value")
+    and the raw payload kept for inspection.
+
+    The reason becomes a zero-or-one element array that is exploded, so the
+    payload is analysed once per message; a filter on the reason would be
+    pushed below the projection and repeat the whole analysis.
+    """
+    typed = messages.select("partition", "offset", "value", json_key_types("value").alias("key_types"))
+    reason = payload_fault("value", "key_types")
+    return typed.select(
+        "partition", "offset", F.explode(F.array_compact(F.array(reason))).alias("reason"), "value"
     )
 
 
@@ -128,3 +133,33 @@ SELECT partition, COUNT(*) AS messages, COUNT(lag) AS timed, MAX(lag) AS max_lag
        AVG(lag) AS avg_lag_seconds, COUNT(*) FILTER (WHERE lag > 3600) AS late_over_hour
 FROM l GROUP BY partition
 """
+
+
+def _fault_sql() -> str:
+    types = {"amount": "('DOUBLE', 'BIGINT', 'UBIGINT')", "risk_score": "('DOUBLE', 'BIGINT', 'UBIGINT')",
+             "is_high_risk": "('BIGINT', 'UBIGINT')"}
+    missing = " OR ".join(f"json_type(j, '$.\"{n}\"') IS NULL" for n in TRANSACTION_COLUMNS)
+    wrong = " OR ".join(
+        f"json_type(j, '$.\"{n}\"') NOT IN {types.get(n, chr(40) + chr(39) + 'VARCHAR' + chr(39) + chr(41))} "
+        f"AND json_type(j, '$.\"{n}\"') <> 'NULL'"
+        for n in TRANSACTION_COLUMNS
+    )
+    return missing, wrong
+
+
+_MISSING_SQL, _WRONG_SQL = _fault_sql()
+
+MESSAGE_QUARANTINE_SQL = f"""
+SELECT partition, "offset", reason FROM (
+  SELECT partition, "offset",
+         CASE WHEN value IS NULL THEN 'null_value'
+              WHEN j IS NULL THEN 'not_json_object'
+              WHEN {_MISSING_SQL} THEN 'missing_field'
+              WHEN {_WRONG_SQL} THEN 'wrong_type' END AS reason
+  FROM (
+    SELECT partition, "offset", value,
+           CASE WHEN value IS NOT NULL AND json_valid({_TEXT}) AND json_type({_TEXT}) = 'OBJECT'
+                THEN CAST({_TEXT} AS JSON) END AS j
+    FROM txn_messages))
+WHERE reason IS NOT NULL
+"""

@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from cardlake.functions.codec import payload_fault
+from cardlake.functions.codec import json_key_types, payload_fault
 from cardlake.functions.csvline import field_count, is_well_formed, split_fields, unquote
 from cardlake.operators import messages, quality
 from cardlake.schemas import LANDING_LINE, MESSAGE, TRANSACTION_COLUMNS
@@ -107,7 +107,8 @@ def test_payload_faults(spark):
     payloads = [None, "junk", "[1]", "", "null", FULL % ("1", ""), FULL % ("1.0", ""), FULL % ('"1"', ""),
                 FULL.replace('"amount":5', '"Amount":5') % ("1", ""), FULL.replace('"card_id":"C1"', '"card_id":null') % ("1", ""),
                 FULL % ("1", ', "device": {"os": "x"}'), FULL.replace('"amount":5', '"amount":-5.5') % ("1", "")]
-    df = _messages(spark, payloads).select("offset", payload_fault("value").alias("reason"))
+    typed = _messages(spark, payloads).select("offset", "value", json_key_types("value").alias("types"))
+    df = typed.select("offset", payload_fault("value", "types").alias("reason"))
     got = [r.reason for r in df.orderBy("offset").collect()]
     assert got == ["null_value", "not_json_object", "not_json_object", "not_json_object", "not_json_object", None,
                    "wrong_type", "wrong_type", "missing_field", None, None, None]
