@@ -116,6 +116,37 @@ def daily_totals(silver: DataFrame) -> DataFrame:
     ).withColumn("avg_amount", F.col("total_amount") / F.col("tx_count"))
 
 
+def card_velocity_windows(silver: DataFrame, window: str = "1 hour", slide: str = "15 minutes",
+                          min_count: int = 5) -> DataFrame:
+    """Bursts of activity: per card and sliding event-time window, the windows
+    holding at least ``min_count`` cleaned transactions.
+
+    Each row falls into window/slide windows; the aggregate is partial before
+    the shuffle, so a card with a third of all rows costs one row per window and
+    task.
+    """
+    w = F.window("event_time_utc_ts", window, slide)
+    return (
+        silver.groupBy("card_id", w.alias("w"))
+        .agg(
+            F.count(F.lit(1)).alias("tx_count"),
+            exact_sum("amount").alias("total_amount"),
+            count_label("is_high_risk").alias("high_risk_tx_count"),
+            F.count_distinct("merchant").alias("distinct_merchants"),
+        )
+        .where(F.col("tx_count") >= F.lit(min_count))
+        .select(
+            "card_id",
+            F.col("w.start").alias("window_start"),
+            F.col("w.end").alias("window_end"),
+            "tx_count",
+            "total_amount",
+            "high_risk_tx_count",
+            "distinct_merchants",
+        )
+    )
+
+
 def layer_counts_by_date(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
     """Per UTC date: bronze rows, silver rows, gold card-days and gold tx count.
 
@@ -209,3 +240,16 @@ WITH {_SILVER}
 SELECT * FROM silver
 WHERE card_id = 'C99000001' AND transaction_date BETWEEN DATE '2024-02-01' AND DATE '2024-02-29'
 """
+
+CARD_VELOCITY_WINDOWS_SQL = f"""
+WITH {_SILVER},
+w AS (
+  SELECT card_id, amount, is_high_risk, merchant,
+         time_bucket(INTERVAL 15 MINUTE, event_time_utc_ts) - k * INTERVAL 15 MINUTE AS window_start
+  FROM silver, range(4) AS r(k))
+SELECT card_id, window_start, window_start + INTERVAL 1 HOUR AS window_end, COUNT(*) AS tx_count,
+       {EXACT_SUM_SQL.format(c='amount')} AS total_amount,
+       COUNT(*) FILTER (WHERE is_high_risk = 1) AS high_risk_tx_count,
+       COUNT(DISTINCT merchant) AS distinct_merchants
+FROM w GROUP BY card_id, window_start HAVING COUNT(*) >= 5
+"""

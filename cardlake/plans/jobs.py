@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardlake.functions.scoring import DEFAULT_FRAUD_RATE, score_transactions as _score
 from cardlake.operators import layers, profiles, quality, reports
@@ -160,11 +161,14 @@ def layer_counts_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.layer_counts_by_date(bronze, silver, layers.card_daily_features(silver))
 
 
+def card_velocity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards with five or more cleaned transactions within one hour of event time."""
+    return profiles.card_velocity_windows(silver_of_raw(spark, data_dir))
+
+
 def card_transaction_history(spark: SparkSession, data_dir: str, card: str = "C99000001",
                              start: dt.date = dt.date(2024, 2, 1), end: dt.date = dt.date(2024, 2, 29)) -> DataFrame:
     """All silver rows of one card within an inclusive UTC date range."""
-    from pyspark.sql import functions as F
-
     silver = silver_of_raw(spark, data_dir)
     return silver.where((F.col("card_id") == F.lit(card)) & F.col("transaction_date").between(F.lit(start), F.lit(end)))
 
@@ -172,8 +176,6 @@ def card_transaction_history(spark: SparkSession, data_dir: str, card: str = "C9
 # Data-quality checks ------------------------------------------------------
 
 
-
-
 def high_risk_alerts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert filter as a batch over the raw zone."""
     return quality.high_risk_alerts_batch(_raw(spark, data_dir))
@@ -222,8 +224,6 @@ DEFAULT_CUTOFF = "2024-03-01T00:00:00Z"
 def incremental_refresh(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Build the lakehouse from rows landed up to ``cutoff``, then ingest the rows
     landed after it, rewriting only the date partitions they touch."""
-    from pyspark.sql import functions as F
-
     raw = _raw(spark, data_dir)
     root = new_run_dir(spark, "lakehouse")
     refresh.lakehouse_refresh(spark, raw.where(F.col("landed_at") <= refresh.instant_literal(cutoff)), root)

@@ -1,8 +1,8 @@
 """Streaming jobs over the transaction topic and the unscored request feed.
 
-Each ``*_query`` function builds the streaming DataFrame from a source stream;
-each ``run_*`` function starts it against a sink with a checkpoint and returns
-the StreamingQuery. The stateless jobs (decode, alert filter, silver, scoring)
+Each ``*_query`` function builds a streaming (or batch) DataFrame from a source
+of messages or requests; :mod:`cardlake.plans.streams` starts them against
+checkpointed sinks. The stateless jobs (decode, alert filter, silver, scoring)
 are plain projections and filters. The stateful ones keep Spark-managed state
 keyed by their group and write an update-mode keyed table (see
 :mod:`cardlake.streaming.keyed`). No watermark is set on purpose: results must
