@@ -44,14 +44,17 @@ def _neighbour_minimum(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of u to the minimum of u's neighbourhood."""
+    """Connect every larger neighbour of u to the minimum of u's neighbourhood.
+
+    Each input edge yields at most one output edge, so duplicates are left for
+    the small-star step to remove (its minimum ignores them).
+    """
     both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     mins = _neighbour_minimum(both)
     return (
         both.where(F.col("v") > F.col("u"))
         .join(mins, "u")
         .select(F.col("v").alias("u"), F.col("m").alias("v"))
-        .distinct()
     )
 
 

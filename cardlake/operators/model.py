@@ -46,7 +46,13 @@ def feature_frame(silver: DataFrame) -> DataFrame:
     )
 
 
-def label_pipeline(max_iter: int = 30) -> Pipeline:
+# L2 strength: enough to keep the near-separable rule cells from driving
+# weights up for many iterations; held-out AUC is unchanged.
+REG_PARAM = 0.01
+MAX_ITER = 15
+
+
+def label_pipeline(max_iter: int = MAX_ITER, reg_param: float = REG_PARAM) -> Pipeline:
     stages = [
         StringIndexer(inputCols=["f_country", "f_channel"], outputCols=["i_country", "i_channel"],
                       handleInvalid="keep"),
@@ -56,12 +62,12 @@ def label_pipeline(max_iter: int = 30) -> Pipeline:
             inputCols=["f_log_amount", "f_large", "f_foreign", "f_large_foreign", "o_country", "o_channel", "o_hour"],
             outputCol="features",
         ),
-        LogisticRegression(featuresCol="features", labelCol=LABEL, maxIter=max_iter, regParam=1e-4),
+        LogisticRegression(featuresCol="features", labelCol=LABEL, maxIter=max_iter, regParam=reg_param),
     ]
     return Pipeline(stages=stages)
 
 
-def fit_label_model(silver: DataFrame, max_iter: int = 30) -> PipelineModel:
+def fit_label_model(silver: DataFrame, max_iter: int = MAX_ITER) -> PipelineModel:
     """Fit on silver rows with a stored label.
 
     The training frame is persisted (memory, then disk) for the optimizer's
