@@ -53,9 +53,35 @@ def with_event_time(df: DataFrame, source: str = "event_time_utc") -> DataFrame:
     return df.withColumn("event_time_utc_ts", parse_event_time(source))
 
 
+def keep_valid_event_time(df: DataFrame, source: str = "event_time_utc") -> DataFrame:
+    """Append event_time_utc_ts and keep the rows whose time is valid.
+
+    The parsed time comes out of a zero-or-one row generator, so the parse runs
+    once per row: a plain filter on it would be pushed below the projection and
+    parse every time a second time.
+    """
+    ts = parse_event_time(source)
+    return df.select("*", F.explode(F.array_compact(F.array(ts))).alias("event_time_utc_ts"))
+
+
+def present_fields() -> Column:
+    """The bronze rule's checks on raw columns: id, card and a non-NaN amount."""
+    return (
+        F.col("transaction_id").isNotNull()
+        & F.col("card_id").isNotNull()
+        & F.col("amount").isNotNull()
+        & ~F.isnan(F.col("amount"))
+    )
+
+
 def to_bronze(raw: DataFrame) -> DataFrame:
-    """Raw transactions to bronze rows: the eleven fields plus event_time_utc_ts."""
-    return with_event_time(raw.select(*TRANSACTION_COLUMNS)).where(bronze_rule()).select(*BRONZE_COLUMNS)
+    """Raw transactions to bronze rows: the eleven fields plus event_time_utc_ts.
+
+    The checks on raw columns run first (and reach the Parquet scan); the event
+    time is parsed only for the rows that pass them.
+    """
+    present = raw.select(*TRANSACTION_COLUMNS).where(present_fields())
+    return keep_valid_event_time(present).select(*BRONZE_COLUMNS)
 
 
 def enrich_silver(df: DataFrame) -> DataFrame:

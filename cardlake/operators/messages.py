@@ -21,14 +21,18 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """Every message as its source position plus the eleven decoded fields.
 
     Nothing is filtered, cleaned or deduplicated: junk and NULL payloads give
-    rows whose fields are all NULL.
+    rows whose fields are all NULL. Rows come out of a one-row generator so a
+    later filter on a decoded field is not pushed below the decode, which would
+    parse the payload again for each field it tests.
     """
-    return messages.select(
+    parsed = messages.select(
         "partition",
         "offset",
         F.col("timestamp").alias("kafka_timestamp"),
         decode_payload(payload_text("value")).alias("payload"),
-    ).select("partition", "offset", "kafka_timestamp", *decoded_fields("payload"))
+    )
+    row = F.struct("partition", "offset", "kafka_timestamp", *decoded_fields("payload"))
+    return parsed.select(F.inline(F.array(row)))
 
 
 def high_risk_alerts(decoded: DataFrame) -> DataFrame:

@@ -20,10 +20,11 @@ from cardlake.functions.measures import exact_sum
 from cardlake.functions.scoring import DEFAULT_FRAUD_RATE, score_transactions
 from cardlake.functions.times import format_event_time, parse_event_time
 from cardlake.operators.layers import (
-    bronze_rule,
     enrich_silver,
     finish_gold,
     gold_measures,
+    keep_valid_event_time,
+    present_fields,
     silver_rule,
 )
 from cardlake.operators.messages import decode_messages, high_risk_alerts
@@ -50,8 +51,8 @@ def decoded_query(messages: DataFrame) -> DataFrame:
 
 def silver_from_messages_query(messages: DataFrame) -> DataFrame:
     """Decoded messages passing the bronze and silver rules, enriched as silver."""
-    decoded = decode_messages(messages).withColumn("event_time_utc_ts", parse_event_time("event_time_utc"))
-    return enrich_silver(decoded.where(bronze_rule() & silver_rule())).select(*SILVER_COLUMNS)
+    present = decode_messages(messages).where(present_fields() & silver_rule())
+    return enrich_silver(keep_valid_event_time(present)).select(*SILVER_COLUMNS)
 
 
 def card_daily_features_query(messages: DataFrame) -> DataFrame:
