@@ -3,13 +3,13 @@ transaction schema, and classifying payloads that break it.
 
 Decoding is permissive and per field (Spark's ``from_json``): a wrongly typed
 field becomes NULL while the others survive, and text that is not one JSON
-object gives all fields NULL. Classification parses the payload once into a
-VARIANT and inspects the JSON type of every declared key.
+object gives all fields NULL. Classification decodes every declared key as a
+VARIANT and reads the JSON type of its value with ``schema_of_variant``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +19,7 @@ from cardlake.schemas import TRANSACTION, TRANSACTION_COLUMNS
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
-def encode_json(df: DataFrame, columns=None) -> Column:
+def encode_json(columns=None) -> Column:
     """One JSON object per row holding ``columns``; NULL fields written as null."""
     cols = list(columns or TRANSACTION_COLUMNS)
     return F.to_json(F.struct(*[F.col(c) for c in cols]), _JSON_OPTIONS)

@@ -88,7 +88,7 @@ def score_transactions(df: DataFrame, fraud_rate: float = DEFAULT_FRAUD_RATE,
     )
 
 
-# Reference SQL (DuckDB) for scoring the auth_requests table at the default
+# Expected-result SQL (DuckDB) for scoring the auth_requests table at the default
 # fraud rate: points are summed per rule, capped at 100 and divided by 100.
 SCORE_TRANSACTIONS_SQL = """
 SELECT * EXCLUDE (pts), LEAST(pts, 100) / 100.0 AS risk_score,

@@ -49,10 +49,6 @@ def silver_rule() -> Column:
     return F.col("amount") > F.lit(0.0)
 
 
-def with_event_time(df: DataFrame, source: str = "event_time_utc") -> DataFrame:
-    return df.withColumn("event_time_utc_ts", parse_event_time(source))
-
-
 def keep_valid_event_time(df: DataFrame, source: str = "event_time_utc") -> DataFrame:
     """Append event_time_utc_ts and keep the rows whose time is valid.
 
@@ -134,7 +130,7 @@ def card_daily_features(silver: DataFrame) -> DataFrame:
     return finish_gold(agg)
 
 
-# Reference SQL (DuckDB, session time zone UTC) stating what each layer holds,
+# Expected-result SQL (DuckDB, session time zone UTC) stating what each layer holds,
 # over a view named card_txns holding the raw zone. The layers are CTE bodies
 # so that reports over silver and gold can build on them.
 EVENT_TIME_SQL = (

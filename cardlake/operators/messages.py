@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.codec import decode_payload, decoded_fields, json_key_types, payload_fault, payload_text
 from cardlake.functions.times import parse_event_time
-from cardlake.schemas import DECODED_MESSAGE, TRANSACTION_COLUMNS
+from cardlake.schemas import TRANSACTION_COLUMNS
 
 LATE_MESSAGE_SECONDS = 3600
 
@@ -40,16 +40,6 @@ def high_risk_alerts(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("is_high_risk") == 1)
 
 
-def alert_rows(messages: DataFrame) -> DataFrame:
-    """Alerts with the eleven transaction fields only, in declared order."""
-    return high_risk_alerts(decode_messages(messages)).select(*TRANSACTION_COLUMNS)
-
-
-def positioned_alerts(messages: DataFrame) -> DataFrame:
-    """Alerts with their source position and message timestamp."""
-    return high_risk_alerts(decode_messages(messages)).select(*DECODED_MESSAGE.fieldNames())
-
-
 def message_quarantine(messages: DataFrame) -> DataFrame:
     """Messages whose payload breaks the declared schema, with the first reason
     and the raw payload kept for inspection.
@@ -82,7 +72,7 @@ def message_event_lag(decoded: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over a view named txn_messages holding the topic.
+# Expected-result SQL (DuckDB) over a view named txn_messages holding the topic.
 _TEXT = "decode(value)"
 
 

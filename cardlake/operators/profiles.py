@@ -172,7 +172,7 @@ def layer_counts_by_date(bronze: DataFrame, silver: DataFrame, gold: DataFrame)
     )
 
 
-# Reference SQL (DuckDB) over a view named card_txns holding the raw zone.
+# Expected-result SQL (DuckDB) over a view named card_txns holding the raw zone.
 _SILVER = f"silver AS ({SILVER_SQL})"
 
 RISK_LEVEL_DISTRIBUTION_SQL = f"""

@@ -270,7 +270,7 @@ __all__ = [
 ]
 
 
-# Reference SQL (DuckDB) over views named after the input tables.
+# Expected-result SQL (DuckDB) over views named after the input tables.
 
 
 _TS_RAW = _TS.format(c="event_time_utc")

@@ -134,7 +134,7 @@ def high_risk_day_streaks(gold: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) stating what each report returns, over a view named
+# Expected-result SQL (DuckDB) stating what each report returns, over a view named
 # card_day_features holding the gold table.
 
 TOP_CARDS_BY_SPEND_SQL = f"""

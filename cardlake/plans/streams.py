@@ -138,7 +138,7 @@ def publish_transactions_json(spark: SparkSession, data_dir: str, kafka: KafkaTo
     from cardlake.sources.tables import read_table
 
     raw = read_table(spark, data_dir, "card_txns")
-    values = raw.select(F.lit(None).cast("binary").alias("key"), encode_json(raw).alias("value"))
+    values = raw.select(F.lit(None).cast("binary").alias("key"), encode_json().alias("value"))
     if kafka is not None:
         from cardlake.streaming.io import kafka_sink_options
 

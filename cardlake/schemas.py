@@ -1,6 +1,6 @@
 """Declared schemas of every table the jobs read or write.
 
-All fields are nullable. Column order is part of each layer's contract: readers
+All fields are nullable. Column order is part of each layer's definition: readers
 select columns in this order so that a partition column discovered from the
 directory layout never moves to the end of a result.
 """

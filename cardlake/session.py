@@ -60,7 +60,6 @@ def shared_dir(spark: SparkSession) -> str:
             f"set {CHECKPOINT_CONF} to a folder on shared storage before running these jobs"
         )
     folder = tempfile.mkdtemp(prefix="cardlake-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 

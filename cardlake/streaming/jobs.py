@@ -41,7 +41,7 @@ def alert_query(messages: DataFrame, with_position: bool = False) -> DataFrame:
 def alert_messages_query(messages: DataFrame) -> DataFrame:
     """Alerts encoded as unkeyed JSON messages (NULL fields as JSON null)."""
     alerts = alert_query(messages)
-    return alerts.select(F.lit(None).cast("binary").alias("key"), encode_json(alerts).alias("value"))
+    return alerts.select(F.lit(None).cast("binary").alias("key"), encode_json().alias("value"))
 
 
 def decoded_query(messages: DataFrame) -> DataFrame:
@@ -133,10 +133,10 @@ def landed_layout(scored: DataFrame) -> DataFrame:
 def scored_messages_query(requests: DataFrame, fraud_rate: float = DEFAULT_FRAUD_RATE) -> DataFrame:
     """Scored requests as unkeyed JSON transaction messages."""
     rows = landed_layout(scored_requests_query(requests, fraud_rate))
-    return rows.select(F.lit(None).cast("binary").alias("key"), encode_json(rows).alias("value"))
+    return rows.select(F.lit(None).cast("binary").alias("key"), encode_json().alias("value"))
 
 
-# Reference SQL (DuckDB) for the final state of each stream, over views named
+# Expected-result SQL (DuckDB) for the final state of each stream, over views named
 # txn_messages and auth_requests.
 from cardlake.functions.scoring import SCORE_TRANSACTIONS_SQL as _SCORED
 from cardlake.operators.layers import EXACT_SUM_SQL as _SUM, EVENT_TIME_SQL as _TS

@@ -105,7 +105,7 @@ def rows_equal(got, expected) -> tuple[bool, str]:
 
 
 def duck_rows(tables_dir: str, sql: str):
-    """Run reference SQL over views named after the input tables."""
+    """Run expected-result SQL over views named after the input tables."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in INPUT_TABLES:
