@@ -112,3 +112,14 @@ def test_stream_aggregate_equals_batch_after_restart(spark, workdir):
     row = run().first()
     assert row.alerts == 5 and row.total_amount == 25.0
     assert row.first_seen < row.last_seen
+
+
+def test_bronze_date_reads_prune_partitions(spark, workdir):
+    from cardlake.sources.lakehouse import EVENT_DATE_COLUMN
+
+    rows = [raw_row(transaction_id=str(d), event_time_utc=f"2024-01-0{d}T10:00:00Z") for d in range(1, 4)]
+    refresh.lakehouse_refresh(spark, raw_frame(spark, rows), workdir)
+    one_day = read_bronze(spark, LakehousePaths(workdir).bronze, F.col(EVENT_DATE_COLUMN) == F.lit(dt.date(2024, 1, 2)))
+    assert [r.transaction_id for r in one_day.collect()] == ["2"]
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
