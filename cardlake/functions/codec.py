@@ -3,8 +3,8 @@ transaction schema, and classifying payloads that break it.
 
 Decoding is permissive and per field (Spark's ``from_json``): a wrongly typed
 field becomes NULL while the others survive, and text that is not one JSON
-object gives all fields NULL. Classification decodes every declared key as a
-VARIANT and reads the JSON type of its value with ``schema_of_variant``.
+object gives all fields NULL. Classification parses the payload once into a
+VARIANT and reads the JSON type of every declared key with ``schema_of_variant``.
 """
 
 from __future__ import annotations
@@ -57,9 +57,6 @@ def _kind(field: T.StructField) -> str:
     return "number"
 
 
-_VARIANT_FIELDS = T.StructType([T.StructField(f.name, T.VariantType(), True) for f in TRANSACTION.fields])
-
-
 def _base_type(type_name: Column) -> Column:
     """'DECIMAL(2,1)' -> 'DECIMAL'; object and array types keep their leading word."""
     return F.regexp_extract(type_name, r"^[A-Z]+", 0)
@@ -68,12 +65,17 @@ def _base_type(type_name: Column) -> Column:
 def json_key_types(value) -> Column:
     """Struct of the JSON type of each declared key's value (NULL when the key is
     absent, 'VOID' for JSON null), or NULL unless the payload is valid UTF-8
-    text holding one JSON object. Keys are matched case-sensitively."""
+    text holding one JSON object. The payload is parsed once into a VARIANT;
+    keys are matched case-sensitively."""
     value = as_col(value)
-    text = payload_text(value)
-    is_object = F.coalesce(F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT"), F.lit(False))
-    members = F.from_json(text, _VARIANT_FIELDS)
-    types = F.struct(*[_base_type(F.schema_of_variant(members[f.name])).alias(f.name) for f in TRANSACTION.fields])
+    parsed = F.try_parse_json(payload_text(value))
+    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    types = F.struct(
+        *[
+            _base_type(F.schema_of_variant(F.try_variant_get(parsed, f"$.{f.name}", "variant"))).alias(f.name)
+            for f in TRANSACTION.fields
+        ]
+    )
     return F.when(F.is_valid_utf8(value) & is_object, types)
 
 
