@@ -96,7 +96,9 @@ def score_with_model(model: PipelineModel, silver: DataFrame) -> DataFrame:
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Store a fitted model at a new path; an existing path is an error, never
+    replaced."""
+    model.write().save(path)
 
 
 def load_model(path: str) -> PipelineModel:

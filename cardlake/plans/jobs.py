@@ -184,7 +184,7 @@ def high_risk_alerts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rows bronze or silver reject in the lakehouse's quarantine table."""
     paths = LakehousePaths(new_run_dir(spark, "lakehouse"))
-    quality.quarantine_rejected_rows(_raw(spark, data_dir)).write.mode("overwrite").parquet(paths.quarantine)
+    quality.quarantine_rejected_rows(_raw(spark, data_dir)).write.mode("errorifexists").parquet(paths.quarantine)
     return spark.read.parquet(paths.quarantine)
 
 

@@ -148,7 +148,7 @@ def publish_transactions_json(spark: SparkSession, data_dir: str, kafka: KafkaTo
         writer.save()
         return values.select("value")
     run = new_run_dir(spark, "publish_transactions")
-    values.withColumn("topic", F.lit(TRANSACTION_TOPIC)).write.mode("overwrite").parquet(f"{run}/topic")
+    values.withColumn("topic", F.lit(TRANSACTION_TOPIC)).write.mode("errorifexists").parquet(f"{run}/topic")
     return spark.read.parquet(f"{run}/topic").select("value")
 
 

@@ -15,7 +15,10 @@ T0 = dt.datetime(2024, 1, 1, 12, 0, tzinfo=dt.timezone.utc)
 
 
 def raw_row(**kw) -> dict:
-    """A clean raw-zone row; keyword arguments override fields."""
+    """A clean raw-zone row; keyword arguments override fields.
+
+    All rows built here are made up for the tests; none is a real transaction.
+    """
     row = {
         "transaction_id": "t-1",
         "card_id": "C1",

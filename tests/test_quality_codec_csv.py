@@ -93,6 +93,7 @@ FULL = '{"transaction_id":"t","card_id":"C1","customer_id":"U","merchant":"M","a
 
 
 def test_decoding_and_alert_filter(spark):
+    # Made-up payloads for the test, including deliberately broken JSON.
     payloads = [FULL % ("1", ""), FULL % ('"1"', ""), FULL % ("true", ""), FULL % ("1.0", ""), "junk",
                 '{"is_high_risk": 1', None, "[1]", "null", FULL % ("1", ', "device": {"os": "x"}'),
                 FULL.replace('"amount":5', '"amount":"oops"') % ("1", "")]
@@ -104,6 +105,7 @@ def test_decoding_and_alert_filter(spark):
 
 
 def test_payload_faults(spark):
+    # Made-up payloads for the test, including deliberately broken JSON.
     payloads = [None, "junk", "[1]", "", "null", FULL % ("1", ""), FULL % ("1.0", ""), FULL % ('"1"', ""),
                 FULL.replace('"amount":5', '"Amount":5') % ("1", ""), FULL.replace('"card_id":"C1"', '"card_id":null') % ("1", ""),
                 FULL % ("1", ', "device": {"os": "x"}'), FULL.replace('"amount":5', '"amount":-5.5') % ("1", "")]
@@ -115,6 +117,7 @@ def test_payload_faults(spark):
 
 
 def test_csv_line_splitting(spark):
+    # Made-up CSV lines for the test, some deliberately malformed.
     lines = ['a,"b,c","say ""hi""",,e', ',x,', '"open,quote', 'ab"c,d', '"a"b,c', '']
     df = spark.createDataFrame([(s,) for s in lines], "l string")
     out = df.select(
@@ -135,6 +138,7 @@ def _landing(spark, files):
 
 
 def test_landing_feed_round_trip_and_odd_values(spark, workdir):
+    # Made-up landing file for the test, with deliberately malformed lines.
     good = [
         HEADER + "\r",
         't1,C1,U1,"Café, ""Le"" Bar",12.5,USD,US,POS,2024-01-01T00:00:00+00:00,1.0,0.3\r',
@@ -155,6 +159,7 @@ def test_landing_feed_round_trip_and_odd_values(spark, workdir):
 
 
 def test_landing_feed_rejects_reordered_header(spark, workdir):
+    # Made-up files for the test; the second has a deliberately reordered header.
     cols = TRANSACTION_COLUMNS[:]
     cols[0], cols[1] = cols[1], cols[0]
     files = {"landing/ok.csv": [HEADER, "t,C,U,M,1,USD,US,POS,2024-01-01T00:00:00Z,0,0"],

@@ -69,6 +69,7 @@ def test_scoring_keeps_inputs_and_never_nulls(spark):
     assert out.where(F.col("risk_score").isNull() | F.col("is_high_risk").isNull()).count() == 0
 
 
+# Made-up event-time texts for the test, some deliberately invalid.
 TIME_CASES = [
     ("2024-01-01T00:35:01.682793+00:00", dt.datetime(2024, 1, 1, 0, 35, 1, 682793)),
     ("2024-01-01T00:35:01+00:00", dt.datetime(2024, 1, 1, 0, 35, 1)),
