@@ -123,3 +123,29 @@ def test_bronze_date_reads_prune_partitions(spark, workdir):
     assert [r.transaction_id for r in one_day.collect()] == ["2"]
     plan = one_day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan
+
+
+def test_console_sink_runs_over_a_file_stream(spark, workdir):
+    from cardlake.streaming.io import console_sink
+
+    src = f"{workdir}/topic"
+    _write_messages(spark, src, [0, 1])
+    stream = sj.alert_query(file_stream(spark, src, MESSAGE, "*.parquet"))
+    query = console_sink(stream, f"{workdir}/ck", {"availableNow": True})
+    run_to_completion(query)
+    progress = query.recentProgress
+    assert "Console" in progress[-1]["sink"]["description"]
+    assert sum(p["numInputRows"] for p in progress) == 2
+
+
+def test_kafka_options_pass_through():
+    from cardlake.streaming.io import KafkaTopic, kafka_sink_options
+
+    topic = KafkaTopic("broker:9092", "high_risk_alerts", {"kafka.acks": "all"})
+    opts = kafka_sink_options(topic)
+    assert opts == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "topic": "high_risk_alerts",
+        "kafka.linger.ms": "50",
+        "kafka.acks": "all",
+    }
