@@ -68,8 +68,12 @@ def json_key_types(value) -> Column:
     text holding one JSON object. The payload is parsed once into a VARIANT;
     keys are matched case-sensitively."""
     value = as_col(value)
-    parsed = F.try_parse_json(payload_text(value))
-    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    text = payload_text(value)
+    parsed = F.try_parse_json(text)
+    # The parser stops after the first complete value; text must also end there.
+    is_object = F.coalesce(
+        F.schema_of_variant(parsed).startswith("OBJECT") & text.rlike(r"\}\s*$"), F.lit(False)
+    )
     types = F.struct(
         *[
             _base_type(F.schema_of_variant(F.try_variant_get(parsed, f"$.{f.name}", "variant"))).alias(f.name)

@@ -108,12 +108,13 @@ def test_payload_faults(spark):
     # Made-up payloads for the test, including deliberately broken JSON.
     payloads = [None, "junk", "[1]", "", "null", FULL % ("1", ""), FULL % ("1.0", ""), FULL % ('"1"', ""),
                 FULL.replace('"amount":5', '"Amount":5') % ("1", ""), FULL.replace('"card_id":"C1"', '"card_id":null') % ("1", ""),
-                FULL % ("1", ', "device": {"os": "x"}'), FULL.replace('"amount":5', '"amount":-5.5') % ("1", "")]
+                FULL % ("1", ', "device": {"os": "x"}'), FULL.replace('"amount":5', '"amount":-5.5') % ("1", ""),
+                FULL % ("1", "") + " trailing", FULL % ("1", "") + "\n"]
     typed = _messages(spark, payloads).select("offset", "value", json_key_types("value").alias("types"))
     df = typed.select("offset", payload_fault("value", "types").alias("reason"))
     got = [r.reason for r in df.orderBy("offset").collect()]
     assert got == ["null_value", "not_json_object", "not_json_object", "not_json_object", "not_json_object", None,
-                   "wrong_type", "wrong_type", "missing_field", None, None, None]
+                   "wrong_type", "wrong_type", "missing_field", None, None, None, "not_json_object", None]
 
 
 def test_csv_line_splitting(spark):
