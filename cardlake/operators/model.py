@@ -46,6 +46,8 @@ def feature_frame(silver: DataFrame) -> DataFrame:
     )
 
 
+MODEL_INPUTS = ["f_log_amount", "f_large", "f_foreign", "f_large_foreign", "f_country", "f_channel", "f_hour"]
+
 # L2 strength: enough to keep the near-separable rule cells from driving
 # weights up for many iterations; held-out AUC is unchanged.
 REG_PARAM = 0.01
@@ -70,13 +72,15 @@ def label_pipeline(max_iter: int = MAX_ITER, reg_param: float = REG_PARAM) -> Pi
 def fit_label_model(silver: DataFrame, max_iter: int = MAX_ITER) -> PipelineModel:
     """Fit on silver rows with a stored label.
 
-    The training frame is persisted (memory, then disk) for the optimizer's
-    passes and released afterwards.
+    Only the model inputs and the label are persisted (memory, then disk) for
+    the indexer, encoder and optimizer passes, and released afterwards.
     """
-    train = feature_frame(silver.where(F.col("is_high_risk").isNotNull())).withColumn(
-        LABEL, F.col("is_high_risk").cast("double")
+    train = (
+        feature_frame(silver.where(F.col("is_high_risk").isNotNull()))
+        .withColumn(LABEL, F.col("is_high_risk").cast("double"))
+        .select(*MODEL_INPUTS, LABEL)
+        .persist()
     )
-    train = train.persist()
     try:
         return label_pipeline(max_iter).fit(train)
     finally:
