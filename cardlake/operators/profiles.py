@@ -172,6 +172,26 @@ def layer_counts_by_date(bronze: DataFrame, silver: DataFrame, gold: DataFrame)
     )
 
 
+def layer_counts_from_bronze(bronze: DataFrame) -> DataFrame:
+    """The same per-date reconciliation computed from bronze in one pass.
+
+    Gold is silver grouped by (card, date), so counting bronze and silver rows
+    per (date, card) and then per date gives all four figures without building
+    or scanning the other layers.
+    """
+    from cardlake.operators.layers import silver_rule
+
+    per_card_day = bronze.groupBy(utc_date("event_time_utc_ts").alias("transaction_date"), "card_id").agg(
+        F.count(F.lit(1)).alias("bronze_rows"), F.count_if(silver_rule()).alias("silver_rows")
+    )
+    return per_card_day.groupBy("transaction_date").agg(
+        F.sum("bronze_rows").alias("bronze_rows"),
+        F.sum("silver_rows").alias("silver_rows"),
+        F.count_if(F.col("silver_rows") > 0).alias("gold_card_days"),
+        F.sum("silver_rows").alias("gold_tx_count"),
+    )
+
+
 # Expected-result SQL (DuckDB) over a view named card_txns holding the raw zone.
 _SILVER = f"silver AS ({SILVER_SQL})"
 

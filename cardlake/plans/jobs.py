@@ -156,9 +156,8 @@ def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_counts_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    bronze = layers.to_bronze(_raw(spark, data_dir))
-    silver = layers.to_silver(bronze)
-    return profiles.layer_counts_by_date(bronze, silver, layers.card_daily_features(silver))
+    """Per-date bronze, silver and gold counts of the raw zone, in one pass."""
+    return profiles.layer_counts_from_bronze(layers.to_bronze(_raw(spark, data_dir)))
 
 
 def card_velocity_windows(spark: SparkSession, data_dir: str) -> DataFrame:

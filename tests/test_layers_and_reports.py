@@ -121,3 +121,14 @@ def test_top_cards_per_day_ranks_without_gaps(spark):
     ])
     got = [(r.spend_rank, r.card_id) for r in reports.top_cards_per_day(gold).orderBy("spend_rank").collect()]
     assert got == [(1, "C2"), (2, "C1"), (3, "C3")]
+
+
+def test_one_pass_layer_counts_equal_counting_each_layer(spark, tables):
+    from cardlake.operators import profiles
+    from cardlake.plans.jobs import _raw
+
+    bronze = layers.to_bronze(_raw(spark, tables))
+    silver = layers.to_silver(bronze)
+    by_layer = profiles.layer_counts_by_date(bronze, silver, layers.card_daily_features(silver))
+    one_pass = profiles.layer_counts_from_bronze(bronze)
+    assert sorted(map(tuple, by_layer.collect())) == sorted(map(tuple, one_pass.collect()))
