@@ -149,3 +149,23 @@ def test_kafka_options_pass_through():
         "kafka.linger.ms": "50",
         "kafka.acks": "all",
     }
+
+
+def test_dedup_keeps_earliest_delivery_whatever_the_arrival_order(spark, workdir):
+    src = f"{workdir}/topic"
+    t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    payload = b'{"transaction_id":"dup","card_id":"C1","amount":5.0,"is_high_risk":0}'
+
+    def land(partition, offset, seconds):
+        row = [(None, payload, "transactions", partition, offset, t + dt.timedelta(seconds=seconds), 0)]
+        spark.createDataFrame(row, MESSAGE).coalesce(1).write.mode("append").parquet(src)
+
+    def run():
+        agg = sj.message_dedup_query(file_stream(spark, src, MESSAGE, "*.parquet", max_files_per_trigger=1))
+        run_to_completion(start_keyed_updates(agg, f"{workdir}/table", f"{workdir}/ck"))
+        return read_keyed(spark, f"{workdir}/table", ["transaction_id"], agg.columns).collect()
+
+    land(3, 7, 60)
+    assert [(r.partition, r.offset, r.deliveries) for r in run()] == [(3, 7, 1)]
+    land(1, 2, 5)
+    assert [(r.partition, r.offset, r.deliveries) for r in run()] == [(1, 2, 2)]
