@@ -169,3 +169,21 @@ def test_dedup_keeps_earliest_delivery_whatever_the_arrival_order(spark, workdir
     assert [(r.partition, r.offset, r.deliveries) for r in run()] == [(3, 7, 1)]
     land(1, 2, 5)
     assert [(r.partition, r.offset, r.deliveries) for r in run()] == [(1, 2, 2)]
+
+
+def test_scored_alert_stream_restart_repeats_nothing(spark, workdir):
+    from cardlake.schemas import AUTH_REQUEST
+    from tests.helpers import request_frame
+
+    src = f"{workdir}/requests"
+    rows = [{"transaction_id": "hot", "amount": 2000.0, "country": "DE", "boost": True},
+            {"transaction_id": "cold", "amount": 10.0}]
+    request_frame(spark, rows).coalesce(1).write.mode("append").parquet(src)
+
+    def run():
+        stream = sj.scored_alerts_query(file_stream(spark, src, AUTH_REQUEST, "*.parquet"))
+        run_to_completion(parquet_sink(stream, f"{workdir}/alerts", f"{workdir}/ck"))
+        return [r.transaction_id for r in spark.read.parquet(f"{workdir}/alerts").collect()]
+
+    assert run() == ["hot"]
+    assert run() == ["hot"]
