@@ -187,3 +187,24 @@ def test_scored_alert_stream_restart_repeats_nothing(spark, workdir):
 
     assert run() == ["hot"]
     assert run() == ["hot"]
+
+
+def test_hourly_alert_counts_align_hours_and_skip_null_cards(spark, workdir):
+    src = f"{workdir}/topic"
+    t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up alert payloads for the test.
+    payloads = [
+        '{"transaction_id":"a","card_id":"C1","event_time_utc":"2024-01-01T10:15:00Z","is_high_risk":1}',
+        '{"transaction_id":"a","card_id":"C1","event_time_utc":"2024-01-01T10:15:00Z","is_high_risk":1}',
+        '{"transaction_id":"b","card_id":null,"event_time_utc":"2024-01-01T10:59:59+00:00","is_high_risk":1}',
+        '{"transaction_id":"c","card_id":"C2","event_time_utc":"2024-01-01T12:30:00+02:00","is_high_risk":1}',
+        '{"transaction_id":"d","card_id":"C3","event_time_utc":"not-a-time","is_high_risk":1}',
+    ]
+    rows = [(None, p.encode(), "transactions", 0, i, t, 0) for i, p in enumerate(payloads)]
+    spark.createDataFrame(rows, MESSAGE).coalesce(1).write.mode("append").parquet(src)
+    agg = sj.alert_card_hours_query(file_stream(spark, src, MESSAGE, "*.parquet"))
+    run_to_completion(start_keyed_updates(agg, f"{workdir}/table", f"{workdir}/ck"))
+    hours = sj.hourly_alert_counts(read_keyed(spark, f"{workdir}/table", ["window_start", "card_id"], agg.columns))
+    got = sorted((r.window_start.hour, r.alerts, r.distinct_cards) for r in hours.collect())
+    # 12:30+02:00 is 10:30 UTC; the invalid time is left out; NULL card counts as an alert only.
+    assert got == [(10, 4, 2)]
