@@ -85,38 +85,47 @@ def raw_to_top_cards(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
 
 
 def top_cards_by_spend(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k cards with the largest total spend in the stored gold table."""
     return reports.top_cards_by_spend(_gold_table(spark, data_dir), k)
 
 
 def top_high_risk_card_days(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k card-days with the most high-risk transactions, all gold columns."""
     return reports.top_high_risk_card_days(_gold_table(spark, data_dir), k)
 
 
 def risk_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card-days flagged and not flagged as high-risk days."""
     return reports.risk_day_counts(_gold_table(spark, data_dir))
 
 
 def top_cards_by_risk_ratio(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k cards with the highest plain mean of their daily high-risk ratios."""
     return reports.top_cards_by_risk_ratio(_gold_table(spark, data_dir), k)
 
 
 def recent_daily_spend(spark: SparkSession, data_dir: str, k: int = 7) -> DataFrame:
+    """Total spend per day on the k latest dates present in gold."""
     return reports.recent_daily_spend(_gold_table(spark, data_dir), k)
 
 
 def card_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per card summarising all its stored card-days."""
     return reports.card_lifetime_summary(_gold_table(spark, data_dir))
 
 
 def flagged_card_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card-days flagged as a high-risk day or as extreme, with the reason."""
     return reports.flagged_card_days(_gold_table(spark, data_dir))
 
 
 def top_cards_per_day(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """For every date, the k cards with the largest spend that day."""
     return reports.top_cards_per_day(_gold_table(spark, data_dir), k)
 
 
 def high_risk_day_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive flagged calendar days per card."""
     return reports.high_risk_day_streaks(_gold_table(spark, data_dir))
 
 
@@ -124,34 +133,42 @@ def high_risk_day_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_level_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned transactions, labelled rows and share per risk band."""
     return profiles.risk_level_distribution(silver_of_raw(spark, data_dir))
 
 
 def risk_notion_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per combination of stored label, risk band and extreme score."""
     return profiles.risk_notion_crosstab(silver_of_raw(spark, data_dir))
 
 
 def hourly_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend and risk per UTC hour of day."""
     return profiles.hourly_risk_profile(silver_of_raw(spark, data_dir))
 
 
 def risk_by_country_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend and risk per (country, channel) as stored."""
     return profiles.risk_by_country_channel(silver_of_raw(spark, data_dir))
 
 
 def merchant_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend, distinct cards and risk per normalised merchant name."""
     return profiles.merchant_risk_summary(silver_of_raw(spark, data_dir))
 
 
 def approx_distinct_cards_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct active cards per date (HLL sketches)."""
     return profiles.approx_distinct_cards_per_day(silver_of_raw(spark, data_dir))
 
 
 def amount_percentiles_by_risk_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of amount per risk band."""
     return profiles.amount_percentiles_by_risk_level(silver_of_raw(spark, data_dir))
 
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily spend, distinct cards and risk over the cleaned transactions."""
     return profiles.daily_totals(silver_of_raw(spark, data_dir))
 
 
@@ -188,30 +205,37 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: rows received, kept by bronze and silver, time range."""
     return quality.landing_file_audit(_raw(spark, data_dir))
 
 
 def duplicate_transaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction ids landed more than once and whether their copies agree."""
     return quality.duplicate_transaction_report(_raw(spark, data_dir))
 
 
 def score_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows whose stored score or label cannot come from the rules."""
     return quality.score_consistency_check(_raw(spark, data_dir))
 
 
 def domain_value_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL and out-of-domain value counts per checked raw column."""
     return quality.domain_value_violations(_raw(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day: rows landed a day or more after their event."""
     return quality.late_arrival_report(_raw(spark, data_dir))
 
 
 def gold_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored gold rows that break a rule tying their features together."""
     return quality.gold_consistency_check(_gold_table(spark, data_dir))
 
 
 def score_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows labelled high risk at several fraud-rate settings."""
     return quality.score_threshold_sweep(read_table(spark, data_dir, "auth_requests"))
 
 
