@@ -6,7 +6,7 @@ small-star algorithm (Kiveris et al., "Connected Components in MapReduce and
 Beyond", SoCC 2014), written as DataFrame joins and grouped minimums. It needs
 O(log^2 n) rounds whatever the graph's diameter, so a long chain of shared
 customers does not turn into a long loop, and no component is ever gathered into
-one task: a hub node's edges are spread by the join like any other key.
+one task: a hub node's edges are dealt over ``SALTS`` tasks in every join.
 
 Node ids are strings tagged so every card sorts before every customer: the
 smallest node of a component is then its smallest card, which is the component
@@ -24,6 +24,8 @@ from cardlake.session import ensure_checkpoint_dir
 CARD_TAG = "0"
 CUSTOMER_TAG = "1"
 MAX_ROUNDS = 64
+#: Tasks that share the edges of one node in a join.
+SALTS = 16
 
 
 def card_customer_edges(bronze: DataFrame) -> DataFrame:
@@ -43,6 +45,17 @@ def _neighbour_minimum(edges: DataFrame) -> DataFrame:
     return edges.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
 
 
+def _with_minimum(edges: DataFrame, mins: DataFrame) -> DataFrame:
+    """Add to each edge the minimum ``m`` of its ``u``.
+
+    The minimums come from an aggregate, whose partitions adaptive execution
+    cannot split, so the edges of a node are dealt out by a salt from ``v``.
+    """
+    salted = edges.withColumn("salt", F.pmod(F.xxhash64("v"), F.lit(SALTS)))
+    copies = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long")))
+    return salted.join(mins.withColumn("salt", copies), ["u", "salt"]).drop("salt")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of u to the minimum of u's neighbourhood.
 
@@ -50,11 +63,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
     the small-star step to remove (its minimum ignores them).
     """
     both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    mins = _neighbour_minimum(both)
-    return (
-        both.where(F.col("v") > F.col("u"))
-        .join(mins, "u")
-        .select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return _with_minimum(both.where(F.col("v") > F.col("u")), _neighbour_minimum(both)).select(
+        F.col("v").alias("u"), F.col("m").alias("v")
     )
 
 
@@ -64,36 +74,38 @@ def _small_star(edges: DataFrame) -> DataFrame:
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
     ).where(F.col("u") != F.col("v"))
     mins = _neighbour_minimum(oriented)
-    linked = oriented.join(mins, "u")
-    to_min = linked.select(F.col("v").alias("u"), F.col("m").alias("v"))
+    to_min = _with_minimum(oriented, mins).select(F.col("v").alias("u"), F.col("m").alias("v"))
     self_to_min = mins.select("u", F.col("m").alias("v"))
     return to_min.union(self_to_min).where(F.col("u") != F.col("v")).distinct()
 
 
+def _edge_digest(edges: DataFrame) -> tuple:
+    """Count and checksum of a set of distinct edges, to tell when it stops changing."""
+    pair = F.xxhash64("u", "v")
+    return tuple(edges.agg(F.count("*"), F.bit_xor(pair), F.bit_xor(F.xxhash64(pair))).first())
+
+
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, root) for every node, root being the smallest node of its component.
+    """(u, root) for every node u, root being the smallest node of its component.
 
     Rounds repeat until a large-star/small-star pair leaves the edge set
-    unchanged; the check is one full outer join per round that stops at the
-    first edge found on one side only.
+    unchanged, which one aggregate per round tells.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     current = edges.select("u", "v").where(F.col("u") != F.col("v")).checkpoint()
+    before = None
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        diff = nxt.withColumn("new", F.lit(True)).join(
-            current.withColumn("old", F.lit(True)), ["u", "v"], "full_outer"
-        ).where(F.col("new").isNull() | F.col("old").isNull())
-        changed = diff.limit(1).count() > 0
-        current = nxt
-        if not changed:
+        current = _small_star(_large_star(current)).checkpoint()
+        digest = _edge_digest(current)
+        if digest == before:
             break
+        before = digest
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     # At the fixed point every edge joins a node to its component's root.
     roots = current.groupBy("u").agg(F.min("v").alias("root"))
     root_nodes = roots.select(F.col("root").alias("u")).distinct().select("u", F.col("u").alias("root"))
-    return roots.select("u", "root").union(root_nodes).distinct()
+    return roots.select("u", "root").union(root_nodes)
 
 
 def card_customer_components(bronze: DataFrame) -> DataFrame:

@@ -106,3 +106,20 @@ def test_top_k_report_has_no_global_sort(spark, tables):
     plan = _plan(top_cards_by_spend(spark, tables))
     assert "TakeOrderedAndProject" in plan
     assert "rangepartitioning" not in plan
+
+
+def test_hub_edges_are_spread_over_tasks(spark):
+    """One node with most of the edges: no partition of the join holds most rows."""
+    from pyspark.sql import functions as F
+
+    edges = spark.range(1, 20001).select(F.lit(0).cast("long").alias("u"), F.col("id").alias("v"))
+    mins = edges.groupBy("u").agg(F.min("v").alias("m"))
+    joined = components._with_minimum(edges, mins)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sum(sizes) == 20000 and max(sizes) < 10000
