@@ -3,7 +3,8 @@
 Documents become token ids, each closed by an end id. Only documents longer than
 a sequence are cut. The pieces are packed online: every task keeps a fixed number
 of open sequences, puts each piece where it leaves the least room, and closes the
-fullest one when it needs another. Free space indexes a bitset, so the best fit is
+fullest one when it needs another. A short look-ahead places long pieces first, so
+that the short ones fill what they leave. Free space indexes a bitset, so the best fit is
 the lowest set bit at or above the piece's length.
 """
 
@@ -24,7 +25,9 @@ from cardlake.llm.tables import store
 from cardlake.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
-OPEN_SEQUENCES = 1024
+OPEN_SEQUENCES = 4096
+#: Pieces of the stream that are placed together, longest first.
+LOOKAHEAD = 10_000
 PIECES_PER_TASK = 200_000
 END_ID = 0
 #: How a byte-level BPE vocabulary splits text before merging.
@@ -166,10 +169,12 @@ def pack_pieces(
         first = TaskContext.get().partitionId() << 40
         sequences = OpenSequences(capacity, open_sequences)
         for batch in batches:
-            placed = [sequences.place(int(n)) for n in batch["length"]]
-            yield batch.drop(columns="_deal").assign(
-                sequence_id=[first + s for s, _ in placed], offset=[o for _, o in placed]
-            )
+            for at in range(0, len(batch), LOOKAHEAD):
+                part = batch.iloc[at : at + LOOKAHEAD].sort_values("length", ascending=False, kind="stable")
+                placed = [sequences.place(int(n)) for n in part["length"]]
+                yield part.drop(columns="_deal").assign(
+                    sequence_id=[first + s for s, _ in placed], offset=[o for _, o in placed]
+                )
 
     return dealt.sortWithinPartitions("_deal").mapInPandas(pack, schema)
 
