@@ -25,7 +25,7 @@ from cardlake.sources.tables import read_table
 
 WINDOW_WORDS = 13
 BLOCK_CHARACTERS = 50_000_000
-SHARD_CHARACTERS = 16_000_000
+SHARD_CHARACTERS = 8_000_000
 #: A document is contaminated if at least one in so many of its words is covered.
 CLEAN_SHARE = 20
 #: A-Z become a-z; all other ASCII characters but letters and digits become spaces.

@@ -32,7 +32,7 @@ MAX_BITS = 4
 HASH_SEED = 42
 #: Fingerprints that one cell receives on average, and variants sorted at a time.
 CELL_FINGERPRINTS = 50_000
-VARIANTS_AT_ONCE = 4_000_000
+VARIANTS_AT_ONCE = 2_000_000
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:

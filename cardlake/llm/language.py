@@ -71,7 +71,7 @@ def ngram_counts(text: str | None) -> np.ndarray | None:
 
 def _vector(counts: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Indexes and unit-length TF-IDF values of the features that occur."""
-    index = np.flatnonzero(counts)
+    index = np.flatnonzero(counts).astype(np.int32)
     values = counts[index] * idf[index]
     return index, values / max(np.sqrt(values @ values), 1e-12)
 
@@ -181,7 +181,7 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAG
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         leader = RegularisedLeader(len(languages))
         rows = rows.sort_values(["order", "lang"])
-        counted = [(ngram_counts(t), label_of[k]) for t, k in zip(rows["text"], rows["lang"], strict=True)]
+        counted = ((ngram_counts(t), label_of[k]) for t, k in zip(rows["text"], rows["lang"], strict=True))
         examples = [(*_vector(counts, idf), label) for counts, label in counted if counts is not None]
         for _ in range(EPOCHS):
             for example in examples:
@@ -195,7 +195,7 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAG
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counted = [(ngram_counts(t), label_of[k]) for t, k in zip(batch["text"], batch["lang"], strict=True)]
+            counted = ((ngram_counts(t), label_of[k]) for t, k in zip(batch["text"], batch["lang"], strict=True))
             rows = [(model.logits(counts).tolist(), label) for counts, label in counted if counts is not None]
             yield pd.DataFrame(rows, columns=["logits", "label"])
 

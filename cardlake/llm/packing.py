@@ -30,6 +30,7 @@ OPEN_SEQUENCES = 4096
 LOOKAHEAD = 10_000
 PIECES_PER_TASK = 200_000
 END_ID = 0
+DOCUMENTS_AT_ONCE = 1000
 #: How a byte-level BPE vocabulary splits text before merging.
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -90,9 +91,10 @@ def cut_documents(
         encoding = tiktoken.Encoding(
             "byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={}
         )
-        for batch in batches:
+        parts = (batch.iloc[at : at + DOCUMENTS_AT_ONCE] for batch in batches for at in range(0, len(batch), DOCUMENTS_AT_ONCE))
+        for part in parts:
             rows = []
-            for doc, text in zip(batch["id"], batch["text"], strict=True):
+            for doc, text in zip(part["id"], part["text"], strict=True):
                 ids = np.array([*encoding.encode_ordinary(text or ""), END_ID], dtype="<u4")
                 start = 0
                 stop = len(ids) % capacity or capacity
