@@ -27,7 +27,10 @@ QUERY_SHARE = 20
 
 
 class VantageTree:
-    """A vantage-point tree over the rows of ``points``, searched by many queries at once."""
+    """A vantage-point tree over the rows of ``points``, searched by many queries at once.
+
+    All points have the same length, so the nearest has the largest inner product.
+    """
 
     def __init__(self, points: np.ndarray, relaxation: float):
         self.points, self.relaxation = points, relaxation
@@ -43,33 +46,36 @@ class VantageTree:
         radius = distance[order[half]]
         return vantage, radius, self._build(rows[order[:half]]), self._build(rows[order[half:]])
 
-    def search(self, queries: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and squared distances of the nearest ``count`` points, -1 where there are fewer."""
-        self.best = np.full((len(queries), count), -1)
-        self.far = np.full((len(queries), count), np.inf)
-        self.queries, self.norms = queries, (queries**2).sum(axis=1)
+    def search(self, queries: np.ndarray, count: int) -> np.ndarray:
+        """Rows of the ``count`` points with the largest inner product, ties to the first."""
+        self.best = np.full((len(queries), count), len(self.points))
+        self.score = np.full((len(queries), count), -np.inf)
+        self.queries = queries
+        self.norms = (queries**2).sum(axis=1) + (self.points[0] ** 2).sum()
         self._visit(self.root, np.arange(len(queries)))
-        return self.best, self.far
+        return self.best
 
     def _visit(self, node, who: np.ndarray) -> None:
         if not len(who):
             return
         if isinstance(node, np.ndarray):
-            found = self.points[node]
-            distance = self.norms[who][:, None] + (found**2).sum(axis=1) - 2 * self.queries[who] @ found.T
-            rows = np.concatenate([self.best[who], np.broadcast_to(node, distance.shape)], axis=1)
-            far = np.concatenate([self.far[who], distance], axis=1)
             count = self.best.shape[1]
-            nearest = np.argpartition(far, count - 1, axis=1)[:, :count]
-            self.best[who] = np.take_along_axis(rows, nearest, axis=1)
-            self.far[who] = np.take_along_axis(far, nearest, axis=1)
+            product = self.queries[who] @ self.points[node].T
+            rows = np.concatenate([self.best[who], np.broadcast_to(node, product.shape)], axis=1)
+            score = np.concatenate([self.score[who], product], axis=1)
+            chosen = np.argpartition(-score, count - 1, axis=1)[:, :count]
+            least = np.take_along_axis(score, chosen, axis=1).min(axis=1, keepdims=True)
+            for tied in np.flatnonzero((score >= least).sum(axis=1) > count):
+                chosen[tied] = np.lexsort((rows[tied], -score[tied]))[:count]
+            self.best[who] = np.take_along_axis(rows, chosen, axis=1)
+            self.score[who] = np.take_along_axis(score, chosen, axis=1)
             return
         vantage, radius, inner, outer = node
         distance = np.sqrt(np.maximum(0, ((self.queries[who] - vantage) ** 2).sum(axis=1)))
         inside = distance < radius
         self._visit(inner, who[inside])
         self._visit(outer, who[~inside])
-        reach = np.sqrt(np.maximum(0, self.far[who].max(axis=1))) / self.relaxation + 1e-9
+        reach = np.sqrt(np.maximum(0, self.norms[who] - 2 * self.score[who].min(axis=1))) / self.relaxation + 1e-6
         crosses = np.abs(distance - radius) <= reach
         self._visit(outer, who[inside & crosses])
         self._visit(inner, who[~inside & crosses])
@@ -84,15 +90,17 @@ def _search_shard(queries: pd.DataFrame, vectors: pd.DataFrame, count: int, rela
     ids, asked = vectors["id"].to_numpy(), queries["id"].to_numpy()
     given = np.stack(vectors["vector"].to_numpy()).astype(np.float64)
     wanted = np.stack(queries["vector"].to_numpy()).astype(np.float64)
-    # Equal vectors are one point of the tree, with their ids in order.
-    points, owner = np.unique(given, axis=0, return_inverse=True)
-    order = np.argsort(owner.ravel(), kind="stable")
-    starts = np.searchsorted(owner.ravel()[order], np.arange(len(points) + 1))
+    # Equal vectors are one point of the tree, with their ids in order; points are numbered by their first id.
+    points, first, owner = np.unique(given, axis=0, return_index=True, return_inverse=True)
+    points, owner = points[np.argsort(first)], np.argsort(np.argsort(first))[owner.ravel()]
+    order = np.argsort(owner, kind="stable")
+    starts = np.searchsorted(owner[order], np.arange(len(points) + 1))
     squares = (points**2).sum(axis=1)
     lifted = np.column_stack([points, np.sqrt(squares.max() - squares)])
     tree = VantageTree(lifted, relaxation)
-    best, _ = tree.search(np.column_stack([wanted, np.zeros(len(wanted))]), min(count + 1, len(points)))
-    query, point = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
+    best = tree.search(np.column_stack([wanted, np.zeros(len(wanted))]), min(count + 1, len(points)))
+    query, place = np.nonzero(best < len(points))
+    point = best[query, place]
     sizes = np.minimum(starts[point + 1] - starts[point], count + 1)
     within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     row = order[np.repeat(starts[point], sizes) + within]
