@@ -30,9 +30,25 @@ def payload_text(value) -> Column:
     return as_col(value).cast("string")
 
 
+#: Standard JSON only: no single quotes, and no NaN or Infinity for numbers.
+_STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
+
+def is_one_value(text) -> Column:
+    """Whether text is a single JSON value. A parser stops after the first complete
+    value, so the text must also be valid as an array's element and a field's value."""
+    text = as_col(text)
+    return (
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+        & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    )
+
+
 def decode_payload(text) -> Column:
-    """Struct of the eleven transaction fields decoded from JSON text."""
-    return F.from_json(as_col(text), TRANSACTION)
+    """Struct of the eleven transaction fields decoded from JSON text; all of them are
+    NULL unless the text is one complete JSON value."""
+    text = as_col(text)
+    return F.from_json(F.when(is_one_value(text), text).otherwise(F.when(text.isNotNull(), F.lit(""))), TRANSACTION, _STRICT)
 
 
 def decoded_fields(struct_col: str = "payload") -> list[Column]:
@@ -70,9 +86,8 @@ def json_key_types(value) -> Column:
     value = as_col(value)
     text = payload_text(value)
     parsed = F.try_parse_json(text)
-    # The parser stops after the first complete value; text must also end there.
     is_object = F.coalesce(
-        F.schema_of_variant(parsed).startswith("OBJECT") & text.rlike(r"\}\s*$"), F.lit(False)
+        F.schema_of_variant(parsed).startswith("OBJECT") & is_one_value(text), F.lit(False)
     )
     types = F.struct(
         *[

@@ -27,15 +27,19 @@ def is_finite(c) -> Column:
     return F.abs(c) < F.lit(_INF)
 
 
+#: Larger values are summed as doubles: a decimal of this type holds the sum of 1e11 smaller ones.
+EXACT_SUM_LIMIT = 1.0e9
+
+
 def exact_sum(c) -> Column:
     """Sum of a double column computed exactly in decimal, then rounded once.
 
-    Infinite values (which a decimal cannot hold) are added back as a plain
-    double sum, so a +Infinity amount still makes the total +Infinity. NULL when
-    the group has no non-NULL value.
+    Values of ``EXACT_SUM_LIMIT`` and more, infinite ones included, are added back as
+    a plain double sum, so a +Infinity amount still makes the total +Infinity. NULL
+    when the group has no non-NULL value.
     """
     c = as_col(c)
-    finite = is_finite(c)
+    finite = F.abs(c) < F.lit(EXACT_SUM_LIMIT)
     decimal_part = F.sum(F.when(finite, c.cast(EXACT_SUM_TYPE))).cast("double")
     non_finite_part = F.sum(F.when(c.isNotNull() & ~finite, c))
     return F.when(
@@ -56,14 +60,15 @@ def count_label(c, value: int = 1) -> Column:
 
 def ratio_half_up(numerator, denominator, digits: int = 3) -> Column:
     """numerator / denominator rounded half up to ``digits`` decimals, in exact
-    integer arithmetic (1/16 gives 0.063, 201/400 gives 0.503)."""
+    integer arithmetic (1/16 gives 0.063, 201/400 gives 0.503); NULL for a zero
+    denominator. Neither may be negative."""
     scale = 10 ** digits
     n = as_col(numerator).cast("long")
     d = as_col(denominator).cast("long")
     # floor((2 * scale * n + d) / (2 * d)) is n / d * scale rounded half up.
     units = F.lit(2 * scale) * n + d
     step = F.lit(2) * d
-    whole = ((units - F.pmod(units, step)) / step).cast("long")
+    whole = F.try_divide(units - F.try_mod(units, step), step).cast("long")
     return whole.cast("double") / F.lit(float(scale))
 
 

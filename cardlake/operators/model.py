@@ -9,6 +9,8 @@ stored with ``PipelineModel.save`` so scoring can run apart from training.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -19,15 +21,15 @@ from pyspark.sql import functions as F
 from cardlake.functions.scoring import DEFAULT_RULES
 
 LABEL = "label"
-# Amounts are capped before the log so that +Infinity stays a finite feature.
-AMOUNT_CAP = 1.0e7
+# +Infinity counts as the largest finite amount, so that its logarithm is a finite feature.
+LARGEST_AMOUNT = sys.float_info.max
 
 
 def feature_frame(silver: DataFrame) -> DataFrame:
     """Model inputs derived from amount, country, channel and hour only."""
     amount = F.col("amount")
     finite_amount = F.when(F.isnan(amount) | amount.isNull(), F.lit(0.0)).otherwise(
-        F.least(F.greatest(amount, F.lit(0.0)), F.lit(AMOUNT_CAP))
+        F.least(F.greatest(amount, F.lit(0.0)), F.lit(LARGEST_AMOUNT))
     )
     large = (F.coalesce(amount > F.lit(DEFAULT_RULES.amount_threshold), F.lit(False))).cast("double")
     foreign = (

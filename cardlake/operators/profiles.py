@@ -129,10 +129,10 @@ def card_velocity_windows(silver: DataFrame, window: str = "1 hour", slide: str
     return (
         silver.groupBy("card_id", w.alias("w"))
         .agg(
-            F.count(F.lit(1)).alias("tx_count"),
+            F.count_distinct("transaction_id").alias("tx_count"),
             exact_sum("amount").alias("total_amount"),
             count_label("is_high_risk").alias("high_risk_tx_count"),
-            F.count_distinct("merchant").alias("distinct_merchants"),
+            F.count_distinct(merchant_key("merchant")).alias("distinct_merchants"),
         )
         .where(F.col("tx_count") >= F.lit(min_count))
         .select(
@@ -264,12 +264,12 @@ WHERE card_id = 'C99000001' AND transaction_date BETWEEN DATE '2024-02-01' AND D
 CARD_VELOCITY_WINDOWS_SQL = f"""
 WITH {_SILVER},
 w AS (
-  SELECT card_id, amount, is_high_risk, merchant,
+  SELECT transaction_id, card_id, amount, is_high_risk, merchant,
          time_bucket(INTERVAL 15 MINUTE, event_time_utc_ts) - k * INTERVAL 15 MINUTE AS window_start
   FROM silver, range(4) AS r(k))
-SELECT card_id, window_start, window_start + INTERVAL 1 HOUR AS window_end, COUNT(*) AS tx_count,
+SELECT card_id, window_start, window_start + INTERVAL 1 HOUR AS window_end, COUNT(DISTINCT transaction_id) AS tx_count,
        {EXACT_SUM_SQL.format(c='amount')} AS total_amount,
        COUNT(*) FILTER (WHERE is_high_risk = 1) AS high_risk_tx_count,
-       COUNT(DISTINCT merchant) AS distinct_merchants
-FROM w GROUP BY card_id, window_start HAVING COUNT(*) >= 5
+       COUNT(DISTINCT lower(regexp_replace(merchant, '^\\s+|\\s+$', '', 'g'))) AS distinct_merchants
+FROM w GROUP BY card_id, window_start HAVING COUNT(DISTINCT transaction_id) >= 5
 """

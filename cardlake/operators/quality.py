@@ -149,7 +149,7 @@ def domain_checks() -> list[tuple[str, Column, Column]]:
             amount.isNull(),
             ~(is_finite(amount) & (amount > 0.0) & _on_cent_grid(amount)),
         ),
-        ("card_id", F.col("card_id").isNull(), ~F.col("card_id").rlike(r"^C[0-9]+$")),
+        ("card_id", F.col("card_id").isNull(), ~F.col("card_id").rlike(r"\AC[0-9]+\z")),
         (
             "event_time_utc",
             F.col("event_time_utc").isNull(),
@@ -205,9 +205,9 @@ def gold_rule_breaks() -> list[tuple[str, Column]]:
     total, mx, avg = F.col("total_amount"), F.col("max_amount"), F.col("avg_amount")
     ratio = F.col("high_risk_ratio")
     avg_score, max_score = F.col("avg_risk_score"), F.col("max_risk_score")
-    expected_avg = total / n
+    expected_avg = F.try_divide(total, n)
     avg_ok = (avg == expected_avg) | (F.abs(avg - expected_avg) <= F.lit(1e-9) * F.abs(expected_avg))
-    expected_day = F.when(ratio >= F.lit(HIGH_RISK_DAY_RATIO), F.lit(1)).otherwise(F.lit(0))
+    expected_day = (ratio >= F.lit(HIGH_RISK_DAY_RATIO)).cast("int")
     expected_extreme = F.when(max_score >= F.lit(EXTREME_SCORE), F.lit(1)).otherwise(F.lit(0))
     scores_ok = (avg_score.isNull() & max_score.isNull()) | (
         avg_score.between(0.0, 1.0) & max_score.between(0.0, 1.0) & (avg_score <= max_score + F.lit(1e-9))
@@ -252,7 +252,7 @@ def score_threshold_sweep(requests: DataFrame, fraud_rates=None) -> DataFrame:
         "fraud_rate",
         "scored_rows",
         "labelled_rows",
-        (F.col("labelled_rows") / F.col("scored_rows")).alias("labelled_share"),
+        F.try_divide("labelled_rows", "scored_rows").alias("labelled_share"),
     )
 
 
@@ -365,7 +365,7 @@ WITH r AS (
     COALESCE(max_amount <= total_amount AND (avg_amount = total_amount / tx_count
              OR abs(avg_amount - total_amount / tx_count) <= 1e-9 * abs(total_amount / tx_count)), false) AS c_amounts,
     COALESCE(abs(high_risk_ratio - ((2000 * high_risk_tx_count + tx_count) // (2 * tx_count)) / 1000.0) <= 1e-9, false) AS c_ratio,
-    COALESCE(is_card_high_risk_day = CASE WHEN high_risk_ratio >= 0.3 THEN 1 ELSE 0 END, false) AS c_day,
+    COALESCE(is_card_high_risk_day = CAST(high_risk_ratio >= 0.3 AS INT), false) AS c_day,
     COALESCE(has_extreme_risk = CASE WHEN max_risk_score >= 0.9 THEN 1 ELSE 0 END, false) AS c_extreme,
     COALESCE((avg_risk_score IS NULL AND max_risk_score IS NULL) OR (avg_risk_score BETWEEN 0 AND 1
              AND max_risk_score BETWEEN 0 AND 1 AND avg_risk_score <= max_risk_score + 1e-9), false) AS c_scores

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardlake.schemas import AUTH_REQUEST, MESSAGE, SILVER, SILVER_COLUMNS
 from cardlake.session import new_run_dir
+from cardlake.sources.tables import table_path
 from cardlake.streaming import jobs as sj
 from cardlake.streaming.io import KafkaTopic, file_stream, kafka_sink, parquet_sink, run_to_completion
 from cardlake.streaming.keyed import read_keyed, start_keyed_updates
@@ -23,12 +25,21 @@ ALERT_TOPIC = "high_risk_alerts"
 TRANSACTION_TOPIC = "transactions"
 
 
+def _table_stream(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    """Stream a table stored as one file or as a folder of part files.
+
+    A streaming source takes a folder or a pattern, not a file. The pattern's last
+    letter class matches just the table's own name, whichever of the two it is.
+    """
+    return file_stream(spark, table_path(data_dir, name)[:-1] + "[t]", schema)
+
+
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return file_stream(spark, data_dir, MESSAGE, "txn_messages.parquet")
+    return _table_stream(spark, data_dir, "txn_messages", MESSAGE)
 
 
 def request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return file_stream(spark, data_dir, AUTH_REQUEST, "auth_requests.parquet")
+    return _table_stream(spark, data_dir, "auth_requests", AUTH_REQUEST)
 
 
 def _append_and_read(spark: SparkSession, stream: DataFrame, name: str, partition_by=None,
@@ -93,7 +104,7 @@ def stream_silver_from_messages(spark: SparkSession, data_dir: str) -> DataFrame
 def _keyed(spark: SparkSession, aggregate: DataFrame, name: str, keys: list[str]) -> DataFrame:
     run = new_run_dir(spark, name)
     run_to_completion(start_keyed_updates(aggregate, f"{run}/table", f"{run}/checkpoint"))
-    return read_keyed(spark, f"{run}/table", keys, aggregate.columns)
+    return read_keyed(spark, f"{run}/table", keys, aggregate.columns, aggregate.schema)
 
 
 def stream_card_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:

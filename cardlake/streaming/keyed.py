@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructType
 
 BATCH_COLUMN = "batch_id"
 
@@ -19,6 +20,10 @@ BATCH_COLUMN = "batch_id"
 def start_keyed_updates(aggregate: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Run an aggregating stream in update mode into a keyed table at ``path``."""
 
+    # The table exists from the start, so a stream without results reads back as empty.
+    empty = StructType([*aggregate.schema.fields]).add(BATCH_COLUMN, LongType())
+    aggregate.sparkSession.createDataFrame([], empty).write.mode("append").partitionBy(BATCH_COLUMN).parquet(path)
+
     def store(batch: DataFrame, batch_id: int) -> None:
         (
             batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
@@ -37,9 +42,16 @@ def start_keyed_updates(aggregate: DataFrame, path: str, checkpoint: str, trigge
     )
 
 
-def read_keyed(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """The latest stored version of every key, with ``columns`` in order."""
-    stored = spark.read.parquet(path)
+def read_keyed(spark: SparkSession, path: str, keys: list[str], columns: list[str],
+               schema: StructType | None = None) -> DataFrame:
+    """The latest stored version of every key, with ``columns`` in order.
+
+    With the ``schema`` of the stored columns, a table without rows is empty.
+    """
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(StructType([*schema.fields]).add(BATCH_COLUMN, LongType()))
+    stored = reader.parquet(path)
     values = [c for c in columns if c not in keys]
     latest = stored.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("latest")
