@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,10 @@ DOCUMENTS_AT_ONCE = 1000
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
+#: ``SPLIT_PATTERN`` keeps a backtracking step for each character of a white-space run,
+#: and its engine's stack ends between 600,000 and 1,000,000 of them.
+LONG_SPACE = 100_000
+LONG_SPACES = re.compile(rf"(?<!\s)\s{{{LONG_SPACE}}}")
 
 
 def _byte_characters() -> dict[str, int]:
@@ -46,13 +51,15 @@ def _byte_characters() -> dict[str, int]:
 
 
 def load_ranks(tokenizer_file: str) -> dict[bytes, int]:
-    """Token bytes and ids of a byte-level BPE ``tokenizer.json``.
+    """Token bytes and ids of a byte-level BPE ``tokenizer.json``, without special tokens.
 
-    In such a file the ids follow the order of merges, so they serve as merge
-    ranks. Special tokens are left out: their strings in a text are plain text.
+    In such a file the ids follow the order of merges, so they serve as merge ranks.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        spec = json.load(file)
+        return _ranks(json.load(file))
+
+
+def _ranks(spec: dict) -> dict[bytes, int]:
     special = {token["content"] for token in spec["added_tokens"]}
     byte_of = _byte_characters()
     return {
@@ -62,6 +69,31 @@ def load_ranks(tokenizer_file: str) -> dict[bytes, int]:
     }
 
 
+def text_encoder(definition: str) -> Callable[[str], list[int]]:
+    """A function from text to the token ids that ``tokenizers`` gives for it, without
+    tokens added around the text; ``definition`` is the content of a ``tokenizer.json``.
+
+    Most texts take a faster encoder with the same ids. Those that hold the string of
+    an added token or a very long run of white space go through ``tokenizers`` itself.
+    """
+    import tiktoken
+    from tokenizers import Tokenizer
+
+    spec = json.loads(definition)
+    added = [token["content"] for token in spec["added_tokens"]]
+    fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=_ranks(spec), special_tokens={})
+    full: list[Tokenizer] = []
+
+    def encode(text: str) -> list[int]:
+        if any(token in text for token in added) or len(text) >= LONG_SPACE and LONG_SPACES.search(text):
+            if not full:
+                full.append(Tokenizer.from_str(definition))
+            return full[0].encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+
+    return encode
+
+
 def cut_documents(
     docs: DataFrame,
     tokenizer_file: str,
@@ -76,7 +108,8 @@ def cut_documents(
     is cut so that every piece but the first is full. Rows with equal or NULL ids
     are documents of their own. Other columns are not read.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(load_ranks(tokenizer_file))
+    with open(tokenizer_file, encoding="utf-8") as file:
+        definition = docs.sparkSession.sparkContext.broadcast(file.read())
     schema = T.StructType([
         T.StructField("id", docs.schema[id_col].dataType),
         T.StructField("piece", T.IntegerType()),
@@ -86,16 +119,12 @@ def cut_documents(
     ])
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import tiktoken
-
-        encoding = tiktoken.Encoding(
-            "byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={}
-        )
+        encode = text_encoder(definition.value)
         parts = (batch.iloc[at : at + DOCUMENTS_AT_ONCE] for batch in batches for at in range(0, len(batch), DOCUMENTS_AT_ONCE))
         for part in parts:
             rows = []
             for doc, text in zip(part["id"], part["text"], strict=True):
-                ids = np.array([*encoding.encode_ordinary(text or ""), END_ID], dtype="<u4")
+                ids = np.array([*encode(text or ""), END_ID], dtype="<u4")
                 start = 0
                 stop = len(ids) % capacity or capacity
                 piece = 0

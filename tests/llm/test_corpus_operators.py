@@ -128,6 +128,20 @@ def test_byte_ranks_give_the_ids_of_the_tokenizer_file():
         assert own.encode_ordinary(text) == public.encode(text, add_special_tokens=False).ids
 
 
+def test_added_tokens_and_long_space_get_the_ids_of_the_tokenizer_file(spark):
+    """Made-up texts, with the tokenizer file's own settings."""
+    from tokenizers import Tokenizer
+
+    public = Tokenizer.from_file(packing.default_tokenizer())
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "x" + " " * 1_000_000 + "y", "plain  text\n", " \n" * 99_999, ""]
+    pieces = packing.cut_documents(
+        spark.createDataFrame(list(enumerate(texts)), DOCS), packing.default_tokenizer(), capacity=1 << 21
+    )
+    got = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in pieces.collect()}
+    assert got == {i: [*public.encode(t, add_special_tokens=False).ids, packing.END_ID] for i, t in enumerate(texts)}
+    assert got[1] == [50256, packing.END_ID]
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"en": ["the", "thing", "with", "other"], "de": ["der", "schön", "und", "nicht"]}
     draw = random.Random(1)
