@@ -1,17 +1,19 @@
 """Main text of web pages by the distribution of text over lines.
 
-Markup is stripped to lines, one for each block of text, and elements that never
-hold an article's text go with their content. A change of page section leaves blank
-lines. Text lengths are summed over a sliding window of lines: a sum that rises from
-zero is a surge, one that falls back to zero a dive, and the text between them is one
-body. The largest body is the article, with any others that come close to it.
+Markup is stripped to lines: every border of a block ends one, so nested markup leaves
+empty lines. Elements that never hold an article's text go with their content. So do
+those whose class, id or role names something else, unless the article lies in them.
+
+All text in article and main elements stays; on pages without them, all other text.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,18 +22,14 @@ from pyspark.sql import types as T
 
 from cardlake.sources.tables import read_table
 
-WINDOW_LINES = 3
-#: Other bodies stay if they have at least this share of the largest one's text.
-BODY_SHARE = 0.5
-
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[/!?a-zA-Z][^>]*(?:>|\Z)""", re.S)
 ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 
 #: Elements whose content is not markup; they end only at their own end tag.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp"}
 DROPPED = {
-    "nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "template", "svg", "canvas", "object",
-    "audio", "video", "map", "head",
+    "nav", "footer", "aside", "button", "select", "dialog", "menu", "template", "svg", "canvas", "object",
+    "audio", "video", "map",
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements inside a block of text; all others begin and end one.
@@ -41,6 +39,11 @@ INLINE = {
     "tt", "u", "var", "wbr",
 }
 SECTIONS = {"article", "main"}
+#: Open elements that end where one of these begins.
+ENDED_BY = {
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
+    "tr": {"td", "th", "tr"}, "tbody": {"td", "th", "tr", "thead", "tbody"}, "body": {"head"},
+}
 #: Words in class, id or role that mark an element as something other than the article.
 ASIDE_WORDS = {
     "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
@@ -49,93 +52,192 @@ ASIDE_WORDS = {
     "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
 COMMENT_WORDS = {"comment", "comments", "disqus"}
+#: Words of elements whose articles are other ones than the page's own.
+OTHERS_WORDS = COMMENT_WORDS | {"related"}
+
+
+#: Characters that an article has at least.
+LEAST_TEXT = 80
+
+
+class Element(NamedTuple):
+    """An open element. ``aside`` and ``section`` number the innermost ones around its text."""
+
+    tag: str
+    dropped: bool
+    aside: int
+    section: int
+
+
+class Piece(NamedTuple):
+    """Text between two tags, or the end of a line if ``text`` is None."""
+
+    text: str | None
+    aside: int = 0
+    section: int = 0
+    link: bool = False
+
+
+class Line(NamedTuple):
+    text: str
+    in_section: bool
+    #: Characters outside links.
+    size: int
 
 
-def _is_aside(tag: str, attributes: str, in_section: bool) -> bool:
+def _is_dropped(tag: str, given: dict[str, str], in_section: bool) -> bool:
     if tag in DROPPED or tag == "header" and not in_section:
         return True
-    if not attributes.strip() or tag in ("html", "body", "main"):
+    if tag in ("html", "head", "body", "main"):
         return False
-    given = {name.lower(): value.strip("\"'").lower() for name, value in ATTRIBUTE.findall(attributes)}
-    if "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in given.get("style", "").replace(" ", ""):
-        return True
+    return (
+        "hidden" in given or given.get("aria-hidden") == "true"
+        or "display:none" in given.get("style", "").replace(" ", "")
+    )
+
+
+def _aside_words(tag: str, given: dict[str, str]) -> set[str]:
+    """What an element's names say it is, if that is not the article."""
+    if tag in ("html", "head", "body", "main"):
+        return set()
     words = set(re.split(r"[^a-z]+", " ".join(given.get(name, "") for name in ("class", "id", "role"))))
-    return bool(words & (COMMENT_WORDS if tag == "article" else ASIDE_WORDS))
-
-
-def text_lines(page: str) -> list[tuple[str, bool]]:
-    """Blocks of text in page order, each with whether it lies in an article or main
-    element. Blank lines mark a change between such an element and the rest."""
-    lines: list[tuple[str, bool]] = []
-    parts: list[str] = []
-    sections = at = 0
-    skipped, depth = "", 0
-
-    def end_block() -> None:
-        text = " ".join(html.unescape("".join(parts)).split())
-        parts.clear()
-        if text:
-            lines.append((text, sections > 0))
-
-    while at < len(page):
-        match = TAG.search(page, at)
-        stop = match.start() if match else len(page)
-        if not skipped:
-            parts.append(page[at:stop])
-        if not match:
-            break
-        at = match.end()
-        tag, closes = (match[2] or "").lower(), bool(match[1])
-        if not tag:
-            continue
-        if tag in RAW and not closes:
-            end = re.compile(rf"</{tag}[^>]*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
-            continue
-        if skipped:
-            if skipped == "p" and tag not in INLINE and tag != "p":
-                skipped = ""  # a paragraph ends where another block begins or its parent ends
-            else:
-                if tag == skipped:
-                    depth += -1 if closes else tag != "p"
-                    if depth <= 0:
-                        skipped = ""
+    return words & (COMMENT_WORDS if tag == "article" else ASIDE_WORDS) | ({"form"} if tag == "form" else set())
+
+
+class Page:
+    """The text of a page in pieces, with the asides and sections that they lie in.
+
+    Number 0 stands for the page itself, and an element's number is above its parent's.
+    """
+
+    def __init__(self, page: str):
+        self.pieces: list[Piece] = []
+        #: Of each aside: the aside and the section around it, and its words.
+        self.asides: list[tuple[int, int, set[str]]] = [(0, 0, set())]
+        #: Of each section: the section and the aside around it, and whether it is an aside itself.
+        self.sections: list[tuple[int, int, bool]] = [(0, 0, False)]
+        self.open = [Element("", False, 0, 0)]
+        self.count: Counter[str] = Counter()
+        self._read(page)
+
+    def _pop(self) -> str:
+        tag = self.open.pop().tag
+        self.count[tag] -= 1
+        return tag
+
+    def _begin(self, tag: str, attributes: str) -> None:
+        if tag not in INLINE:
+            at = len(self.open) - 1
+            while self.count["p"] and self.open[at].tag in INLINE:
+                at -= 1
+            if self.open[at].tag == "p":
+                while len(self.open) > at:
+                    self._pop()
+            while self.open[-1].tag in ENDED_BY.get(tag, ()):
+                self._pop()
+        around = self.open[-1]
+        given = {}
+        if attributes.strip():
+            given = {name.lower(): value.strip("\"'").lower() for name, value in ATTRIBUTE.findall(attributes)}
+        dropped = around.dropped or _is_dropped(tag, given, around.section > 0)
+        words = set() if dropped else _aside_words(tag, given)
+        if tag in INLINE and dropped == around.dropped and not words:
+            return
+        aside, section = around.aside, around.section
+        if words:
+            self.asides.append((aside, section, words))
+            aside = len(self.asides) - 1
+        if tag in SECTIONS and not dropped:
+            self.sections.append((section, aside, bool(words)))
+            section = len(self.sections) - 1
+        self.open.append(Element(tag, dropped, aside, section))
+        self.count[tag] += 1
+
+    def _read(self, page: str) -> None:
+        at, link = 0, False
+        while at < len(page):
+            match = TAG.search(page, at)
+            stop = match.start() if match else len(page)
+            inside = self.open[-1]
+            if stop > at and not inside.dropped:
+                self.pieces.append(Piece(page[at:stop], inside.aside, inside.section, link))
+            if not match:
+                break
+            at = match.end()
+            tag, closes = (match[2] or "").lower(), bool(match[1])
+            if not tag:
                 continue
-        if not closes and tag not in VOID and _is_aside(tag, match[3], sections > 0):
-            if tag not in INLINE:
-                end_block()
-            if not match[3].rstrip().endswith("/"):
-                skipped, depth = tag, 1
-        elif tag == "br":
-            parts.append("\n")
-        elif tag not in INLINE:
-            end_block()
-            if tag in SECTIONS:
-                sections = max(0, sections - 1) if closes else sections + 1
-                lines.extend([("", sections > 0)] * (WINDOW_LINES if sections == (0 if closes else 1) else 0))
-    end_block()
-    return lines
+            if tag in RAW and not closes:
+                end = re.compile(rf"</{tag}[^>]*>", re.I).search(page, at)
+                at = end.end() if end else len(page)
+                continue
+            if tag == "a":
+                link = not closes
+            if tag == "br" and not inside.dropped:
+                self.pieces.append(Piece("\n", inside.aside, inside.section, link))
+            elif tag not in INLINE and not inside.dropped:
+                self.pieces.append(Piece(None))
+            if closes:
+                while self.count[tag] and self._pop() != tag:
+                    pass
+            elif tag not in VOID and not match[3].rstrip().endswith("/"):
+                self._begin(tag, match[3])
+
+    def _left_out(self) -> list[bool]:
+        """Whether each aside goes: it holds neither the article nor most of the text."""
+        in_aside, in_section = [0] * len(self.asides), [0] * len(self.sections)
+        for text, aside, section, _ in self.pieces:
+            size = len(text.strip()) if text else 0
+            in_aside[aside] += size
+            in_section[section] += size
+        for number in range(len(in_aside) - 1, 0, -1):
+            in_aside[self.asides[number][0]] += in_aside[number]
+        for number in range(len(in_section) - 1, 0, -1):
+            in_section[self.sections[number][0]] += in_section[number]
+        own = [n for n, (_, _, is_aside) in enumerate(self.sections) if n and in_section[n] and not is_aside]
+        largest = max(own, key=lambda n: in_section[n], default=0)
+        holds, holds_largest = [False] * len(self.asides), [False] * len(self.asides)
+        for number in own:
+            holds[self.sections[number][1]] = True
+        if largest:
+            holds_largest[self.sections[largest][1]] = True
+        left_out = [False] * len(self.asides)
+        for number in range(len(self.asides) - 1, 0, -1):
+            around, section, words = self.asides[number]
+            others = bool(words & OTHERS_WORDS)
+            rest = in_section[section] - in_aside[number]
+            most = rest < (min(LEAST_TEXT, in_aside[number]) if others else in_aside[number])
+            left_out[number] = not (most or holds_largest[number] or holds[number] and not others)
+            holds[around] |= holds[number] and not left_out[number]
+            holds_largest[around] |= holds_largest[number]
+        for number in range(1, len(self.asides)):
+            left_out[number] |= left_out[self.asides[number][0]]
+        return left_out
+
+    def lines(self) -> list[Line]:
+        """Lines in page order, empty ones included."""
+        left_out = self._left_out()
+        lines: list[Line] = []
+        parts: list[str] = []
+        in_section, linked = False, 0
+        for text, aside, section, link in [*self.pieces, Piece(None)]:
+            if text is None:
+                joined = " ".join(html.unescape("".join(parts)).split())
+                lines.append(Line(joined, in_section, max(0, len(joined) - linked)))
+                parts.clear()
+                in_section, linked = False, 0
+            elif not left_out[aside]:
+                parts.append(text)
+                in_section |= section > 0
+                linked += len(text) if link else 0
+        return lines
 
 
 def main_text(page: str | None) -> str:
     """The article's blocks joined by blank lines; empty without any text."""
-    lines = text_lines(page or "")
-    if any(inside and text for text, inside in lines):
-        lines = [(text if inside else "", inside) for text, inside in lines]
-    sizes = [len(text) for text, _ in lines]
-    bodies: list[list[int]] = []
-    rising = True
-    window = 0
-    for at, size in enumerate(sizes):
-        window += size - (sizes[at - WINDOW_LINES] if at >= WINDOW_LINES else 0)
-        if window and rising:
-            bodies.append([])  # surge
-        rising = not window  # dive, once the window is empty
-        if size:
-            bodies[-1].append(at)
-    weights = [sum(sizes[at] for at in body) for body in bodies]
-    kept = [body for body, weight in zip(bodies, weights, strict=True) if weight >= BODY_SHARE * max(weights)]
-    return "\n\n".join(lines[at][0] for body in kept for at in body)
+    lines = Page(page or "").lines()
+    inside = [line.text for line in lines if line.in_section and line.text]
+    return "\n\n".join(inside or [line.text for line in lines if line.text])
 
 
 @F.pandas_udf(T.StringType())

@@ -181,6 +181,20 @@ def test_main_text_leaves_page_furniture_out():
     assert extraction.main_text(None) == extraction.main_text("<p") == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='has-sidebar'><article><p>{}</article></div>",
+    "<div id='content' class='ad-free'><p>{}</p></div><div class='ad'>Buy</div>",
+    "<article><div class='comments-open'><p>{}</p></div><div id='comments'><article>Nice</article></div></article>",
+    "<form><main>{}</main></form>",
+    "<head><title>T</title><meta charset=utf-8><body><p>{}",
+    "<title>T</title><p class='ad'>Buy<p>{}",
+    "<ul><li class='ad'>Buy<li>{}</ul>",
+])
+def test_wrappers_do_not_take_the_article_with_them(page):
+    text = "The whole article, which is a good deal longer than anything else on this page."
+    assert extraction.main_text(page.format(text)) == text
+
+
 def test_longest_rule_wins(spark):
     rules = spark.createDataFrame([("b.org", "/", "block"), ("a.b.org", "/x", "allow")], "host string, path string, verdict string")
     rows = [(None,), ("no scheme",), ("http://B.org",), ("http://B.org/?q",), ("https://c.a.b.org/xy#z",), ("http://ab.org/x",)]
