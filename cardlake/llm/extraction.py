@@ -4,7 +4,10 @@ Markup is stripped to lines: every border of a block ends one, so nested markup
 empty lines. Elements that never hold an article's text go with their content. So do
 those whose class, id or role names something else, unless the article lies in them.
 
-All text in article and main elements stays; on pages without them, all other text.
+All text in article and main elements stays. On pages without them, text lengths are
+summed over a sliding window of lines, where link text counts nothing: a sum that reaches
+``BODY_TEXT`` is a surge, one that falls to zero a dive, and the text between them is one
+body. The largest body is the article, with any others that come close to it.
 """
 
 from __future__ import annotations
@@ -22,6 +25,13 @@ from pyspark.sql import types as T
 
 from cardlake.sources.tables import read_table
 
+#: Paragraphs that each have a wrapper of their own are three empty lines apart.
+WINDOW_LINES = 4
+#: Characters outside links that make a surge.
+BODY_TEXT = 80
+#: Other bodies stay if they have at least this share of the largest one's text.
+BODY_SHARE = 0.5
+
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[/!?a-zA-Z][^>]*(?:>|\Z)""", re.S)
 ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 
@@ -56,10 +66,6 @@ COMMENT_WORDS = {"comment", "comments", "disqus"}
 OTHERS_WORDS = COMMENT_WORDS | {"related"}
 
 
-#: Characters that an article has at least.
-LEAST_TEXT = 80
-
-
 class Element(NamedTuple):
     """An open element. ``aside`` and ``section`` number the innermost ones around its text."""
 
@@ -206,7 +212,7 @@ class Page:
             around, section, words = self.asides[number]
             others = bool(words & OTHERS_WORDS)
             rest = in_section[section] - in_aside[number]
-            most = rest < (min(LEAST_TEXT, in_aside[number]) if others else in_aside[number])
+            most = rest < (min(BODY_TEXT, in_aside[number]) if others else in_aside[number])
             left_out[number] = not (most or holds_largest[number] or holds[number] and not others)
             holds[around] |= holds[number] and not left_out[number]
             holds_largest[around] |= holds_largest[number]
@@ -237,7 +243,29 @@ def main_text(page: str | None) -> str:
     """The article's blocks joined by blank lines; empty without any text."""
     lines = Page(page or "").lines()
     inside = [line.text for line in lines if line.in_section and line.text]
-    return "\n\n".join(inside or [line.text for line in lines if line.text])
+    if inside:
+        return "\n\n".join(inside)
+    filled = [at for at, line in enumerate(lines) if line.text]
+    for before, at, after in zip(filled, filled[1:], filled[2:]):
+        if lines[before].size and not lines[at].size and lines[after].size:
+            lines[at] = lines[at]._replace(size=1)  # one link between paragraphs is no list of links
+    bodies: list[list[int]] = []
+    begun: list[int] = []
+    window = most = 0
+    for at, line in enumerate([*lines, *[Line("", False, 0)] * WINDOW_LINES]):
+        window += line.size - (lines[at - WINDOW_LINES].size if at >= WINDOW_LINES else 0)
+        most = max(most, window)
+        if line.size:
+            begun.append(at)
+        elif not window:
+            if most >= BODY_TEXT:
+                bodies.append([n for n in range(begun[0], begun[-1] + 1) if lines[n].text])
+            begun, most = [], 0
+    if not bodies:
+        return "\n\n".join(line.text for line in lines if line.text)
+    weights = [sum(lines[at].size for at in body) for body in bodies]
+    kept = [body for body, weight in zip(bodies, weights, strict=True) if weight >= BODY_SHARE * max(weights)]
+    return "\n\n".join(lines[at].text for body in kept for at in body)
 
 
 @F.pandas_udf(T.StringType())

@@ -195,6 +195,16 @@ def test_wrappers_do_not_take_the_article_with_them(page):
     assert extraction.main_text(page.format(text)) == text
 
 
+def test_bodies_are_told_from_link_lists_and_notices():
+    """Made-up pages, the first without article or main."""
+    first, second = "A paragraph of some length. " * 8, "Another paragraph, with a link. " * 6
+    links = "<div><ul>" + "<li><a href=/x>A link to some other page of this site</a></li>" * 9 + "</ul></div>"
+    notice = "<div><div><p>All rights reserved.</p></div></div>"
+    body = f"<div><div><p>{first}</p><h2>More</h2><div><p><a href=/y>Source</a></p></div><p>{second}</p></div></div>"
+    assert extraction.main_text(links + body + links + notice) == "\n\n".join((first.strip(), "More", "Source", second.strip()))
+    assert extraction.main_text(f"<article>{first}</article>{links}<article>Short news</article>") == f"{first.strip()}\n\nShort news"
+
+
 def test_longest_rule_wins(spark):
     rules = spark.createDataFrame([("b.org", "/", "block"), ("a.b.org", "/x", "allow")], "host string, path string, verdict string")
     rows = [(None,), ("no scheme",), ("http://B.org",), ("http://B.org/?q",), ("https://c.a.b.org/xy#z",), ("http://ab.org/x",)]
