@@ -32,9 +32,22 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    copies = fingerprints.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each near-duplicate group: the one with the smallest id, a NULL id
+    only if there is no other.
+
+    Ids may be NULL or repeated, so rows are told apart by their place in the files that
+    ``docs`` is read from.
+    """
+    row = F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.row_index").alias("place"),
+    )
+    rows = docs.select("*", row.alias("_row"))
+    groups = fingerprints.near_duplicates(rows, id_col="_row")
+    copies = groups.where("_row.file != component_id.file OR _row.place != component_id.place")
+    places = copies.select(F.col("_row.file").alias("_file"), F.col("_row.place").alias("_place"))
+    same = (F.col("_row.file") == F.col("_file")) & (F.col("_row.place") == F.col("_place"))
+    return rows.join(places, same, "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

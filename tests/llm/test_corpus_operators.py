@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cardlake.llm import (
     archive, chat, decontamination, extraction, fingerprints, language, lines, neighbours, packing, urls,
 )
+from cardlake.llm.tables import store
 
 DOCS = "doc_id long, text string"
 
@@ -73,6 +75,17 @@ def test_near_duplicates_of_odd_documents(spark):
     assert fingerprints.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Made-up texts under repeated and NULL ids."""
+    rows = [
+        (1, "a b c d e"), (1, "a b c d e"), (2, "A b c d e"), (2, "some other text of its own"),
+        (None, "a b c d e"), (None, "no id at all here"), (None, "no id at all here"), (None, "nor has this one an id"),
+    ]
+    docs = store(spark.createDataFrame(rows, DOCS), "documents")
+    got = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([rows[0], rows[3], rows[5], rows[7]], key=str)
+
+
 def test_index_finds_every_phrase(spark):
     """Few distinct words and a repeated item, against a direct search."""
     draw = random.Random(3)
