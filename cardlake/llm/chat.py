@@ -6,9 +6,11 @@ new is the turn's span, and an output that does not continue the last one shows
 the template rewrites history. Where the text lies in its span is told by rendering
 the same turn with two other texts.
 
-Conversations stream through the tasks row by row. Prefixes begin anew every
-``WINDOW_TURNS`` turns with the last turn as context, so a conversation of any length
-takes time in proportion to its turns, and a template may look one turn back.
+Conversations stream through the tasks one by one. Prefixes begin anew every
+``WINDOW_TURNS`` turns with the last turn as context, so a long conversation takes time
+in proportion to its turns. At its end it is rendered once as a whole. If that is not what
+the spans add up to, or the template refuses a prefix that begins in the middle, the
+template looks further back, and the conversation is done again with full prefixes.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import hashlib
 import os
 import re
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,7 +28,9 @@ from pyspark.sql import types as T
 
 WINDOW_TURNS = 16
 TRAINED_ROLE = "assistant"
+ROWS_AT_ONCE = 10_000
 Turn = tuple[str, str]
+Span = tuple[str, int, int, bool]
 
 
 def escape(text: str) -> str:
@@ -51,17 +56,18 @@ def parse_turn(formatted: str) -> Turn:
 
 
 class TurnSpans:
-    """Locates the spans of one conversation's turns, in order."""
+    """Locates the spans of one conversation's turns, in order. Only the last ``window``
+    turns are rendered with each, or all before it if that is None."""
 
-    def __init__(self, render: Callable[[list[Turn]], str]):
-        self.render = render
+    def __init__(self, render: Callable[[list[Turn]], str], window: int | None = WINDOW_TURNS):
+        self.render, self.window = render, window
         self.turns: list[Turn] = []
         self.output = ""
 
-    def add(self, role: str, text: str) -> tuple[str, int, int, bool]:
+    def add(self, role: str, text: str) -> Span:
         """The turn's new output, where its text lies in it, and whether the output
         before it was rewritten."""
-        if len(self.turns) == WINDOW_TURNS:
+        if len(self.turns) == self.window:
             self.turns = self.turns[-1:]
             self.output = self.render(self.turns)
         output = self.render([*self.turns, (role, text)])
@@ -75,6 +81,20 @@ class TurnSpans:
         return output[begin:], max(0, start - begin), max(0, stop - begin), rewritten
 
 
+def conversation_spans(render: Callable[[list[Turn]], str], turns: list[Turn]) -> list[Span]:
+    """The spans of all turns, as rendering every prefix of the conversation gives them."""
+    if len(turns) > WINDOW_TURNS:
+        spans = TurnSpans(render)
+        try:
+            found = [spans.add(*turn) for turn in turns]
+        except Exception:  # a template may raise anything for a conversation that begins in the middle
+            found = []
+        if found and not any(span[3] for span in found) and "".join(span[0] for span in found) == render(turns):
+            return found
+    spans = TurnSpans(render, None)
+    return [spans.add(*turn) for turn in turns]
+
+
 def format_conversations(
     turns: DataFrame,
     render: Callable[[list[Turn]], str] = render_turns,
@@ -101,18 +121,21 @@ def format_conversations(
     schema = "conversation string, position long, formatted string, loss_start int, loss_stop int, rewritten boolean"
 
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, position, spans = object(), 0, None
-        for batch in batches:
-            found = []
-            for conversation, role, text in zip(batch["conversation"], batch["role"], batch["text"], strict=True):
-                if conversation != current:
-                    current, position, spans = conversation, 0, TurnSpans(render)
-                formatted, start, stop, rewritten = spans.add(role, text)
-                if role != TRAINED_ROLE:
+        columns = ["conversation", "position", "formatted", "loss_start", "loss_stop", "rewritten"]
+        rows = (
+            row for batch in batches for row in zip(batch["conversation"], batch["role"], batch["text"], strict=True)
+        )
+        found = []
+        for conversation, its_rows in groupby(rows, key=lambda row: row[0]):
+            turns = [(role, text) for _, role, text in its_rows]
+            for position, (formatted, start, stop, rewritten) in enumerate(conversation_spans(render, turns)):
+                if turns[position][0] != TRAINED_ROLE:
                     start = stop = 0
                 found.append((conversation, position, formatted, start, stop, rewritten))
-                position += 1
-            yield pd.DataFrame(found, columns=["conversation", "position", "formatted", "loss_start", "loss_stop", "rewritten"])
+                if len(found) == ROWS_AT_ONCE:
+                    yield pd.DataFrame(found, columns=columns)
+                    found = []
+        yield pd.DataFrame(found, columns=columns)
 
     ordered = rows.repartition("conversation").sortWithinPartitions("conversation", "turn", "role", "text")
     kind = turns.schema[conversation_col].dataType

@@ -183,6 +183,25 @@ def test_spans_join_to_the_whole_output_and_rewrites_show():
     assert [only_last.add("user", t)[3] for t in ("x", "y")] == [False, True]
 
 
+def test_long_conversations_give_the_spans_of_full_prefixes(spark):
+    """Made-up turns; one template shortens what lies three turns back, one wants a user first."""
+    def forgetful(turns):
+        return "".join(text if i > len(turns) - 4 else "-" for i, (_, text) in enumerate(turns))
+
+    def strict(turns):
+        if any(role != ("user", "assistant")[i % 2] for i, (role, _) in enumerate(turns)):
+            raise ValueError("roles must alternate, user first")
+        return chat.render_turns(turns)
+
+    turns = [(("user", "assistant")[i % 2], f"turn {i}") for i in range(41)]
+    assert [s[3] for s in chat.conversation_spans(forgetful, turns)] == [i > 2 for i in range(41)]
+    rows = [(c, i, *turn) for c in (1, 2) for i, turn in enumerate(turns)]
+    frame = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    got = chat.format_conversations(frame, strict).orderBy("conv_id", "position").collect()
+    assert "".join(r["formatted"] for r in got) == chat.render_turns(turns) * 2
+    assert [r["formatted"][r["loss_start"] : r["loss_stop"]] for r in got] == [t if r == "assistant" else "" for r, t in turns] * 2
+
+
 def test_main_text_leaves_page_furniture_out():
     page = (
         "<html><body class='with-sidebar'><nav>Home</nav><div class='cookie-notice'>We use <b>cookies</b></div>"
