@@ -54,6 +54,36 @@ def test_line_edits_match_brute_force(spark):
     assert {r["doc_id"] for r in got} == want
 
 
+def test_longer_lines_may_differ_in_more_words(spark):
+    """Made-up lines with a few words replaced, dropped or added, against brute force."""
+    draw = random.Random(8)
+    rows = []
+    for size in (20, 25, 31, 48, 120):
+        for few in (False, True):
+            first = [draw.choice("ab") if few else f"w{draw.randint(0, 500)}" for _ in range(size)]
+            for _ in range(12):
+                line = list(first)
+                for _ in range(draw.randint(0, size // 6)):
+                    at = draw.randrange(len(line))
+                    line[at : at + draw.randint(0, 1)] = draw.choice([[], ["new"], ["a"]])
+                rows.append((len(rows), " ".join(line)))
+
+    def distance(a, b):
+        above = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            row = [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+            above = row
+        return above[-1]
+
+    words = [t.split() for _, t in rows]
+    bound = lambda a, b: max(1, min(len(a), len(b)) // 10)
+    want = {i for i, _ in rows if any(distance(words[i], words[j]) <= bound(words[i], words[j]) for j in range(i))}
+    got = lines.deduplicate_lines(spark.createDataFrame(rows, DOCS)).where("lines_removed > 0").collect()
+    assert {r["doc_id"] for r in got} == want and 20 < len(want) < 110
+
+
 def test_near_duplicates_link_through_chains(spark):
     values = [0, 0b1111, 0b11111111, (1 << 63) - 1, -1, 0x0F0F0F0F0F0F0F0F]
     frame = spark.createDataFrame([(v,) for v in values], "fingerprint long")
