@@ -10,7 +10,8 @@ steps as the tree has levels. A piece that fits nowhere any more is cut at the l
 from __future__ import annotations
 
 import os
-from array import array
+import re
+import struct
 from collections.abc import Callable, Iterator
 from itertools import chain, islice
 
@@ -30,32 +31,65 @@ GROUP_TOKENS = 16_000_000
 #: Characters of words whose token ids a task remembers.
 REMEMBERED_CHARACTERS = 16_000_000
 ROWS_AT_ONCE = 2000
+END_MARK = "</w>"
+PLAIN_WORD = re.compile("[a-z]+")
+WORD_AND_MARKS = re.compile(r"([A-Za-z]+)([!-/:-@\[-`{-~]*)")
 
 
-def word_encoder(definition: str) -> Callable[[str], array]:
-    """A function from text to token ids for a ``tokenizer.json`` that drops white space,
-    so that words between spaces have ids of their own; those of frequent words are
-    looked up. Gives the ids of ``tokenizers`` without tokens added around the text.
+def ascii_word_encoder(vocabulary: dict[str, int]) -> Callable[[str], list[int]]:
+    """Token ids of lower-case a-z words under a BPE vocabulary that marks word ends.
+
+    A word's last letter stands in upper case for its end mark, which lets a plain BPE
+    encoder do the work. Ids must follow the order of merges.
+    """
+    import tiktoken
+
+    ranks = {}
+    for token, rank in vocabulary.items():
+        letters = token.removesuffix(END_MARK)
+        if PLAIN_WORD.fullmatch(letters):
+            ranks[(letters if letters == token else letters[:-1] + letters[-1].upper()).encode()] = rank
+    encoding = tiktoken.Encoding("ascii_words", pat_str="[A-Za-z]+", mergeable_ranks=ranks, special_tokens={})
+    return lambda word: encoding.encode_ordinary(word[:-1] + word[-1].upper())
+
+
+def word_encoder(definition: str) -> Callable[[str], bytes]:
+    """A function from text to token ids, as little-endian unsigned 32-bit integers, for a
+    ``tokenizer.json`` that lower-cases text and drops white space.
+
+    Gives the ids of ``tokenizers`` without tokens added around the text. As no token
+    crosses a space, words between spaces are encoded on their own and remembered. New ones
+    that consist of a-z and marks take a faster encoder with the same ids.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
-    known: dict[str, list[int]] = {}
+    plain = ascii_word_encoder(tokenizer.get_vocab(with_added_tokens=False))
+    known: dict[str, bytes] = {}
     remembered = 0
 
-    def encode(text: str) -> array:
+    def ids_of(word: str) -> bytes:
+        found = WORD_AND_MARKS.fullmatch(word)
+        if found:
+            ids = plain(found[1].lower())
+            if found[2]:
+                return struct.pack(f"<{len(ids)}I", *ids) + (known.get(found[2]) or learn(found[2]))
+        else:
+            ids = tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def learn(word: str) -> bytes:
+        nonlocal remembered
+        known[word] = ids = ids_of(word)
+        remembered += len(word)
+        return ids
+
+    def encode(text: str) -> bytes:
         nonlocal remembered
-        words = text.replace("\n", " ").split(" ")
-        new = set(words) - known.keys()
-        if new:
-            size = sum(map(len, new))
-            if remembered + size > REMEMBERED_CHARACTERS:
-                known.clear()
-                new, remembered = set(words), 0
-                size = sum(map(len, new))
-            known.update((word, tokenizer.encode(word, add_special_tokens=False).ids) for word in new)
-            remembered += size
-        return array("I", chain.from_iterable(map(known.__getitem__, words)))
+        if remembered > REMEMBERED_CHARACTERS:
+            known.clear()
+            remembered = 0
+        return b"".join([known.get(word) or learn(word) for word in text.replace("\n", " ").split(" ") if word])
 
     return encode
 
@@ -158,9 +192,7 @@ def pack_whole_documents(
             if batch is None:
                 return
             for doc, text in zip(batch["id"], batch["text"], strict=True):
-                ids = encode(text or "")
-                ids.append(END_ID)
-                ids = np.array(ids, dtype="<u4")
+                ids = np.frombuffer(encode(text or "") + END_ID.to_bytes(4, "little"), dtype="<u4")
                 whole = len(ids) - len(ids) % capacity
                 for start in range(0, whole, capacity):
                     yield doc, start, capacity, ids[start : start + capacity].tobytes(), len(ids), sequence, 0

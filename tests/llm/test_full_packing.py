@@ -56,3 +56,17 @@ def test_first_fit_decreasing_takes_the_first_gap_and_cuts_last():
 
 def test_no_documents_give_no_pieces(spark):
     assert firstfit.pack_whole_documents(spark.createDataFrame([], "doc_id long, text string"), TOKENIZER).count() == 0
+
+
+def test_words_have_the_ids_of_the_tokenizer():
+    """Random strings of letters, marks, digits and control strings."""
+    draw = random.Random(9)
+    with open(TOKENIZER, encoding="utf-8") as file:
+        definition = file.read()
+    encode, tokenizer = firstfit.word_encoder(definition), Tokenizer.from_str(definition)
+    alphabets = ["abcdefghijklmnopqrstuvwxyz", "etaonis", "aeT.,!'", "it's_-9", "éüß ñÉ ", "a\t\n 　b'", "ΑΣσς İ ﬁ"]
+    for _ in range(4000):
+        text = "".join(draw.choice(draw.choice(alphabets)) if draw.random() < 0.1 else draw.choice(alphabets[draw.randint(0, 1)])
+                       for _ in range(draw.randint(1, 12)))
+        text = draw.choice([text, text.upper(), f"{text}, <|endoftext|>{text}", "".join(draw.choices(draw.choice(alphabets), k=9))])
+        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
