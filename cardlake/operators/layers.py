@@ -215,3 +215,4 @@ INCREMENTAL_REFRESH_SQL = GOLD_SQL
 GOLD_BACKFILL_DATES_SQL = f"""
 SELECT * FROM ({GOLD_SQL}) WHERE transaction_date BETWEEN DATE '2024-02-01' AND DATE '2024-02-07'
 """
+ERASE_CUSTOMER_SQL = gold_sql_over("(SELECT * FROM card_txns WHERE customer_id IS DISTINCT FROM 'U1000000')")

@@ -46,6 +46,34 @@ def quarantine_rejected_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def rejected_rows(raw: DataFrame) -> DataFrame:
+    """What ``quarantine_rejected_rows`` finds, with the text of CSV lines that are no
+    record, whose reason is 'malformed_line'. Only rows parsed from lines have a ``line``."""
+    line = F.col("line") if "line" in raw.columns else F.lit(None).cast("string")
+    return (
+        raw.select(*RAW_TXN.fieldNames(), line.alias("line"))
+        .withColumn("reason", F.when(F.col("line").isNotNull(), F.lit("malformed_line")).otherwise(rejection_reason()))
+        .where(F.col("reason").isNotNull())
+    )
+
+
+def ingest_counts(raw: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Per landed file: its data rows and how many reach bronze and silver.
+
+    Counts the rows that were set aside instead of judging all rows again.
+    """
+    file = ["landing_file", "landed_at"]
+    lost = rejected.groupBy(*file).agg(
+        F.count_if(F.col("reason") != "non_positive_amount").alias("before_bronze"), F.count(F.lit(1)).alias("lost")
+    )
+    rows = raw.groupBy(*file).agg(F.count(F.lit(1)).alias("data_lines"))
+    missed = lambda name: F.coalesce(F.col(name), F.lit(0))
+    return rows.join(lost, file, "left").select(
+        *file, "data_lines", (F.col("data_lines") - missed("before_bronze")).alias("bronze_rows"),
+        (F.col("data_lines") - missed("lost")).alias("silver_rows"),
+    )
+
+
 def landing_file_audit(raw: DataFrame) -> DataFrame:
     """Per landed file: rows received, kept by bronze and by silver, time range."""
     ts = parse_event_time("event_time_utc")

@@ -16,8 +16,16 @@ from pyspark.sql import functions as F
 from cardlake.functions.scoring import DEFAULT_FRAUD_RATE, score_transactions as _score
 from cardlake.operators import layers, profiles, quality, reports
 from cardlake.plans import refresh
+from cardlake.schemas import RAW_TXN
 from cardlake.session import new_run_dir
-from cardlake.sources.lakehouse import LakehousePaths, read_bronze, read_silver, write_bronze, write_silver
+from cardlake.sources.lakehouse import (
+    LakehousePaths,
+    read_bronze,
+    read_quarantine,
+    read_silver,
+    write_bronze,
+    write_silver,
+)
 from cardlake.sources.tables import read_table
 
 
@@ -198,10 +206,11 @@ def high_risk_alerts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the rows bronze or silver reject in the lakehouse's quarantine table."""
-    paths = LakehousePaths(new_run_dir(spark, "lakehouse"))
-    quality.quarantine_rejected_rows(_raw(spark, data_dir)).write.mode("errorifexists").parquet(paths.quarantine)
-    return spark.read.parquet(paths.quarantine)
+    """The quarantine table of a lakehouse built from the whole raw zone."""
+    root = new_run_dir(spark, "lakehouse")
+    refresh.lakehouse_refresh(spark, _raw(spark, data_dir), root)
+    stored = read_quarantine(spark, LakehousePaths(root).quarantine)
+    return stored.select(*RAW_TXN.fieldNames(), "reason")
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,9 +262,16 @@ def incremental_refresh(spark: SparkSession, data_dir: str, cutoff: str = DEFAUL
     return refresh.incremental_refresh(spark, raw, root, cutoff)
 
 
+def erase_customer(spark: SparkSession, data_dir: str, customer: str = "U1000000") -> DataFrame:
+    """Build the lakehouse, then remove one customer's transactions from every table."""
+    root = new_run_dir(spark, "lakehouse")
+    refresh.lakehouse_refresh(spark, _raw(spark, data_dir), root)
+    return refresh.erase_customer(spark, root, customer)
+
+
 def gold_backfill_dates(spark: SparkSession, data_dir: str, start: dt.date = dt.date(2024, 2, 1),
                         end: dt.date = dt.date(2024, 2, 7)) -> DataFrame:
-    """Store bronze, then rebuild silver and gold for an inclusive date range only."""
+    """Store bronze, then build silver and gold for an inclusive date range only."""
     root = new_run_dir(spark, "lakehouse")
     write_bronze(layers.to_bronze(_raw(spark, data_dir)), LakehousePaths(root).bronze)
     return refresh.backfill_dates(spark, root, start, end)

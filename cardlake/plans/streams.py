@@ -1,10 +1,9 @@
-"""Runnable streaming jobs over stored topic extracts and request feeds.
+"""Runnable streaming jobs over the transaction topic and the request feed.
 
-Each job streams a table folder with ``availableNow`` (process what is there,
-then stop), writes a checkpointed sink under a fresh run folder, and returns the
-sink's contents. With a Kafka topic instead of a file source and a long-running
-trigger, the same queries run continuously. Publishing jobs write to a topic
-folder (key, value, topic as Parquet) unless given a Kafka topic.
+By default a job streams the stored table of that name, processes what is there, writes a
+checkpointed result under a fresh run folder and returns it. A :class:`StreamRun` makes it
+read any stream or a Kafka topic, keep on running, resume an earlier run, or write to a topic
+or another sink. A job with a sink of its own returns no rows.
 """
 
 from __future__ import annotations
@@ -13,13 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardlake.schemas import AUTH_REQUEST, MESSAGE, SILVER, SILVER_COLUMNS
+from cardlake.schemas import AUTH_REQUEST, GOLD_COLUMNS, MESSAGE, SILVER_COLUMNS
 from cardlake.session import new_run_dir
 from cardlake.sources.tables import table_path
 from cardlake.streaming import jobs as sj
-from cardlake.streaming.io import KafkaTopic, file_stream, kafka_sink, parquet_sink, run_to_completion
+from cardlake.streaming.io import KafkaTopic, StreamRun, file_stream, kafka_stream, parquet_sink, run_to_completion
 from cardlake.streaming.keyed import read_keyed, start_keyed_updates
-from cardlake.schemas import GOLD_COLUMNS
 
 ALERT_TOPIC = "high_risk_alerts"
 TRANSACTION_TOPIC = "transactions"
@@ -34,113 +32,120 @@ def _table_stream(spark: SparkSession, data_dir: str, name: str, schema: StructT
     return file_stream(spark, table_path(data_dir, name)[:-1] + "[t]", schema)
 
 
-def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _table_stream(spark, data_dir, "txn_messages", MESSAGE)
+ONCE = StreamRun()
 
 
-def request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _table_stream(spark, data_dir, "auth_requests", AUTH_REQUEST)
+def _source(spark: SparkSession, data_dir: str, run: StreamRun, name: str, schema: StructType) -> DataFrame:
+    if isinstance(run.source, KafkaTopic):
+        return kafka_stream(spark, run.source)
+    return run.source if run.source is not None else _table_stream(spark, data_dir, name, schema)
 
 
-def _append_and_read(spark: SparkSession, stream: DataFrame, name: str, partition_by=None,
-                     run_dir: str | None = None) -> DataFrame:
-    run = run_dir or new_run_dir(spark, name)
-    run_to_completion(parquet_sink(stream, f"{run}/table", f"{run}/checkpoint", partition_by=partition_by))
-    return spark.read.schema(stream.schema).parquet(f"{run}/table").select(*stream.columns)
+def message_stream(spark: SparkSession, data_dir: str, run: StreamRun = ONCE) -> DataFrame:
+    """Messages with Kafka's envelope."""
+    return _source(spark, data_dir, run, "txn_messages", MESSAGE)
 
 
-def publish(spark: SparkSession, messages: DataFrame, topic: str, run_dir: str,
-            kafka: KafkaTopic | None = None) -> DataFrame:
-    """Publish ``value`` rows to a topic with a checkpoint; returns the values
-    published, as text, when the topic is a folder."""
-    if kafka is not None:
-        run_to_completion(kafka_sink(messages, kafka, f"{run_dir}/checkpoint"))
-        return messages.sparkSession.createDataFrame([], "value string")
+def request_stream(spark: SparkSession, data_dir: str, run: StreamRun = ONCE) -> DataFrame:
+    """Unscored requests. From a Kafka topic they come as JSON objects."""
+    requests = _source(spark, data_dir, run, "auth_requests", AUTH_REQUEST)
+    if not isinstance(run.source, KafkaTopic):
+        return requests
+    return requests.select(F.from_json(F.col("value").cast("string"), AUTH_REQUEST).alias("request")).select("request.*")
+
+
+def _append(spark: SparkSession, stream: DataFrame, name: str, run: StreamRun, partition_by=None) -> DataFrame:
+    """Append a stream to the run's sink, or to a table that is then returned. A Kafka topic
+    gets rows without a ``value`` as JSON objects."""
+    folder = run.folder or new_run_dir(spark, name)
+    if isinstance(run.sink, KafkaTopic) and "value" not in stream.columns:
+        stream = stream.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("value"))
+    if run.sink is not None:
+        run_to_completion(run.start_sink(stream, f"{folder}/checkpoint"))
+        return spark.createDataFrame([], stream.schema)
+    run_to_completion(parquet_sink(stream, f"{folder}/table", f"{folder}/checkpoint", run.trigger, partition_by))
+    return spark.read.schema(stream.schema).parquet(f"{folder}/table").select(*stream.columns)
+
+
+def _publish(spark: SparkSession, messages: DataFrame, topic: str, run: StreamRun) -> DataFrame:
+    """Publish ``value`` rows to the run's Kafka topic or, without one, to a folder that
+    stands for ``topic``; returns the values published there, as text."""
     rows = messages.select("key", F.col("value").cast("string").alias("value"), F.lit(topic).alias("topic"))
-    run_to_completion(parquet_sink(rows, f"{run_dir}/topic", f"{run_dir}/checkpoint"))
-    return spark.read.parquet(f"{run_dir}/topic").select("value")
+    return _append(spark, rows, topic, run).select("value")
 
 
-def high_risk_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_risk_alert_stream(spark: SparkSession, data_dir: str, run: StreamRun = ONCE) -> DataFrame:
     """Alerts decoded from the topic, from the earliest offset."""
-    return _append_and_read(spark, sj.alert_query(message_stream(spark, data_dir)), "alerts")
+    return _append(spark, sj.alert_query(message_stream(spark, data_dir, run)), "alerts", run)
 
 
-def alert_stream_to_table(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def alert_stream_to_table(spark: SparkSession, data_dir: str, run: StreamRun = ONCE) -> DataFrame:
     """Alerts with their position appended to a checkpointed Parquet table."""
-    stream = sj.alert_query(message_stream(spark, data_dir), with_position=True)
-    return _append_and_read(spark, stream, "alert_table", run_dir=run_dir)
+    return _append(spark, sj.alert_query(message_stream(spark, data_dir, run), with_position=True), "alert_table", run)
 
 
-def alerts_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def alerts_to_topic(spark: SparkSession, data_dir: str, run: StreamRun = ONCE) -> DataFrame:
     """Alerts published as unkeyed JSON messages to the alert topic."""
-    run = new_run_dir(spark, "alerts_to_topic")
-    return publish(spark, sj.alert_messages_query(message_stream(spark, data_dir)), ALERT_TOPIC, run)
+    return _publish(spark, sj.alert_messages_query(message_stream(spark, data_dir, run)), ALERT_TOPIC, run)
 
 
-def decode_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_message_stream(spark: SparkSession, data_dir: str, run: StreamRun = ONCE) -> DataFrame:
     """Every message decoded with its position, landed as a Parquet table."""
-    return _append_and_read(spark, sj.decoded_query(message_stream(spark, data_dir)), "decoded")
+    return _append(spark, sj.decoded_query(message_stream(spark, data_dir, run)), "decoded", run)
 
 
-def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_quarantine(spark: SparkSession, data_dir: str, run: StreamRun = ONCE) -> DataFrame:
     """Messages breaking the schema, kept with their raw value in a side table."""
     from cardlake.operators.messages import message_quarantine as quarantine
 
-    stored = _append_and_read(spark, quarantine(message_stream(spark, data_dir)), "message_quarantine")
+    stored = _append(spark, quarantine(message_stream(spark, data_dir, run)), "message_quarantine", run)
     return stored.select("partition", "offset", "reason")
 
 
-def stream_silver_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_from_messages(spark: SparkSession, data_dir: str, run: StreamRun = ONCE) -> DataFrame:
     """Messages cleaned and enriched as silver, appended by date partition."""
-    run = new_run_dir(spark, "stream_silver")
-    stream = sj.silver_from_messages_query(message_stream(spark, data_dir))
-    run_to_completion(
-        parquet_sink(stream, f"{run}/silver", f"{run}/checkpoint", partition_by=["transaction_date"])
-    )
-    return spark.read.schema(SILVER).parquet(f"{run}/silver").select(*SILVER_COLUMNS)
+    stream = sj.silver_from_messages_query(message_stream(spark, data_dir, run))
+    return _append(spark, stream, "stream_silver", run, ["transaction_date"]).select(*SILVER_COLUMNS)
 
 
-def _keyed(spark: SparkSession, aggregate: DataFrame, name: str, keys: list[str]) -> DataFrame:
-    run = new_run_dir(spark, name)
-    run_to_completion(start_keyed_updates(aggregate, f"{run}/table", f"{run}/checkpoint"))
-    return read_keyed(spark, f"{run}/table", keys, aggregate.columns, aggregate.schema)
+def _keyed(spark: SparkSession, aggregate: DataFrame, name: str, keys: list[str], run: StreamRun) -> DataFrame:
+    folder = run.folder or new_run_dir(spark, name)
+    run_to_completion(start_keyed_updates(aggregate, f"{folder}/table", f"{folder}/checkpoint", run.trigger))
+    return read_keyed(spark, f"{folder}/table", keys, aggregate.columns, aggregate.schema)
 
 
-def stream_card_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_card_daily_features(spark: SparkSession, data_dir: str, run: StreamRun = ONCE) -> DataFrame:
     """Card-day features maintained from the message stream."""
-    agg = sj.card_daily_features_query(message_stream(spark, data_dir))
-    return _keyed(spark, agg, "stream_gold", ["card_id", "transaction_date"]).select(*GOLD_COLUMNS)
+    agg = sj.card_daily_features_query(message_stream(spark, data_dir, run))
+    return _keyed(spark, agg, "stream_gold", ["card_id", "transaction_date"], run).select(*GOLD_COLUMNS)
 
 
-def stream_alert_counts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_counts_by_hour(spark: SparkSession, data_dir: str, run: StreamRun = ONCE) -> DataFrame:
     """High-risk alerts and alerting cards per event-time hour."""
-    card_hours = _keyed(
-        spark, sj.alert_card_hours_query(message_stream(spark, data_dir)), "alert_hours", ["window_start", "card_id"]
-    )
-    return sj.hourly_alert_counts(card_hours)
+    agg = sj.alert_card_hours_query(message_stream(spark, data_dir, run))
+    return sj.hourly_alert_counts(_keyed(spark, agg, "alert_hours", ["window_start", "card_id"], run))
 
 
-def stream_alerts_per_card(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alerts_per_card(spark: SparkSession, data_dir: str, run: StreamRun = ONCE) -> DataFrame:
     """Running alert tally per card."""
-    return _keyed(spark, sj.alerts_per_card_query(message_stream(spark, data_dir)), "alerts_per_card", ["card_id"])
+    agg = sj.alerts_per_card_query(message_stream(spark, data_dir, run))
+    return _keyed(spark, agg, "alerts_per_card", ["card_id"], run)
 
 
-def stream_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_message_dedup(spark: SparkSession, data_dir: str, run: StreamRun = ONCE) -> DataFrame:
     """First delivery of every transaction id, with its delivery count."""
-    agg = sj.message_dedup_query(message_stream(spark, data_dir))
-    return _keyed(spark, agg, "message_dedup", ["transaction_id"]).select(*sj.DEDUP_COLUMNS)
+    agg = sj.message_dedup_query(message_stream(spark, data_dir, run))
+    return _keyed(spark, agg, "message_dedup", ["transaction_id"], run).select(*sj.DEDUP_COLUMNS)
 
 
-def score_and_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_and_alert_stream(spark: SparkSession, data_dir: str, run: StreamRun = ONCE) -> DataFrame:
     """Arriving requests scored; those labelled high risk appended to a sink."""
-    return _append_and_read(spark, sj.scored_alerts_query(request_stream(spark, data_dir)), "scored_alerts")
+    return _append(spark, sj.scored_alerts_query(request_stream(spark, data_dir, run)), "scored_alerts", run)
 
 
-def score_and_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_and_publish_stream(spark: SparkSession, data_dir: str, run: StreamRun = ONCE) -> DataFrame:
     """Arriving requests scored and published as JSON transaction messages."""
-    run = new_run_dir(spark, "score_and_publish")
-    return publish(spark, sj.scored_messages_query(request_stream(spark, data_dir)), TRANSACTION_TOPIC, run)
+    return _publish(spark, sj.scored_messages_query(request_stream(spark, data_dir, run)), TRANSACTION_TOPIC, run)
 
 
 def publish_transactions_json(spark: SparkSession, data_dir: str, kafka: KafkaTopic | None = None) -> DataFrame:

@@ -38,6 +38,19 @@ RAW_TXN = _struct(
     + [("landing_file", T.StringType()), ("landed_at", T.TimestampType())]
 )
 
+# Raw rows that do not reach silver. ``line`` has the text of a CSV line that is no record.
+QUARANTINE = _struct(
+    TRANSACTION_FIELDS
+    + [("landing_file", T.StringType()), ("landed_at", T.TimestampType()), ("line", T.StringType()),
+       ("reason", T.StringType()), ("ingest_batch", T.StringType())]
+)
+
+# Landed files that reached the lakehouse, with how many of their rows each layer kept.
+INGESTED = _struct(
+    [("landing_file", T.StringType()), ("landed_at", T.TimestampType()), ("data_lines", T.LongType()),
+     ("bronze_rows", T.LongType()), ("silver_rows", T.LongType()), ("ingest_batch", T.StringType())]
+)
+
 BRONZE = _struct(TRANSACTION_FIELDS + [("event_time_utc_ts", T.TimestampType())])
 BRONZE_COLUMNS = BRONZE.fieldNames()
 

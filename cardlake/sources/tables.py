@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.schemas import TABLE_SCHEMAS
+from cardlake.session import new_run_dir
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,3 +23,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if schema is not None:
         df = df.select(*schema.fieldNames())
     return df
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared folder and read it back.
+
+    What follows reads the files, so the work that made the rows is done once, also
+    when an executor is lost.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,6 +10,7 @@ query resumes where it left off, without repeating or losing rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,17 +39,18 @@ class KafkaTopic:
     options: dict = field(default_factory=dict)
 
 
+def kafka_source_options(topic: KafkaTopic, starting_offsets: str = "earliest") -> dict:
+    """Reader options that subscribe to a topic."""
+    return {
+        "kafka.bootstrap.servers": topic.bootstrap_servers,
+        "subscribe": topic.topic,
+        "startingOffsets": starting_offsets,
+    } | topic.options
+
+
 def kafka_stream(spark: SparkSession, topic: KafkaTopic, starting_offsets: str = "earliest") -> DataFrame:
     """Subscribe to a topic; rows carry Spark's Kafka envelope."""
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", topic.bootstrap_servers)
-        .option("subscribe", topic.topic)
-        .option("startingOffsets", starting_offsets)
-    )
-    for key, value in topic.options.items():
-        reader = reader.option(key, value)
-    return reader.load()
+    return spark.readStream.format("kafka").options(**kafka_source_options(topic, starting_offsets)).load()
 
 
 def kafka_sink_options(topic: KafkaTopic, linger_ms: int = 50) -> dict:
@@ -64,9 +66,8 @@ def kafka_sink_options(topic: KafkaTopic, linger_ms: int = 50) -> dict:
 
 def kafka_sink(df: DataFrame, topic: KafkaTopic, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Publish a stream of ``value`` rows to a topic, checkpointed."""
-    writer = df.select("value").writeStream.format("kafka").option("checkpointLocation", checkpoint)
-    for key, value in kafka_sink_options(topic).items():
-        writer = writer.option(key, value)
+    writer = df.select("value").writeStream.format("kafka").options(**kafka_sink_options(topic))
+    writer = writer.option("checkpointLocation", checkpoint)
     return _with_trigger(writer, trigger).start()
 
 
@@ -93,6 +94,35 @@ def parquet_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict | None
     return _with_trigger(writer, trigger).start()
 
 
+#: Starts a query that writes a stream: from the stream, a checkpoint folder and a trigger.
+Sink = Callable[[DataFrame, str, dict | None], StreamingQuery]
+
+
+@dataclass(frozen=True)
+class StreamRun:
+    """How a streaming job runs. Everything has a default, for one run over a stored table.
+
+    source   a stream, or the Kafka topic to subscribe to, instead of the stored table
+    folder   keeps the job's results and checkpoint. Another run on the same folder goes on
+             where the last one stopped and repeats nothing
+    trigger  options of Spark's ``trigger``, such as ``{"processingTime": "10 seconds"}``;
+             otherwise the run ends with the rows that are there
+    sink     takes what a job appends or publishes instead of a table in ``folder``: a Kafka
+             topic, or any function that starts a query
+    """
+
+    source: DataFrame | KafkaTopic | None = None
+    folder: str | None = None
+    trigger: dict | None = None
+    sink: KafkaTopic | Sink | None = None
+
+    def start_sink(self, stream: DataFrame, checkpoint: str) -> StreamingQuery:
+        """Write ``stream`` to the given sink."""
+        if isinstance(self.sink, KafkaTopic):
+            return kafka_sink(stream, self.sink, checkpoint, self.trigger)
+        return self.sink(stream, checkpoint, self.trigger)
+
+
 def _with_trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 

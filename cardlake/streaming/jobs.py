@@ -38,10 +38,14 @@ def alert_query(messages: DataFrame, with_position: bool = False) -> DataFrame:
     return alerts.select(*cols)
 
 
+def json_messages(transactions: DataFrame) -> DataFrame:
+    """Rows with the eleven transaction fields as unkeyed JSON messages."""
+    return transactions.select(F.lit(None).cast("binary").alias("key"), encode_json().alias("value"))
+
+
 def alert_messages_query(messages: DataFrame) -> DataFrame:
     """Alerts encoded as unkeyed JSON messages (NULL fields as JSON null)."""
-    alerts = alert_query(messages)
-    return alerts.select(F.lit(None).cast("binary").alias("key"), encode_json().alias("value"))
+    return json_messages(alert_query(messages))
 
 
 def decoded_query(messages: DataFrame) -> DataFrame:
@@ -132,8 +136,7 @@ def landed_layout(scored: DataFrame) -> DataFrame:
 
 def scored_messages_query(requests: DataFrame, fraud_rate: float = DEFAULT_FRAUD_RATE) -> DataFrame:
     """Scored requests as unkeyed JSON transaction messages."""
-    rows = landed_layout(scored_requests_query(requests, fraud_rate))
-    return rows.select(F.lit(None).cast("binary").alias("key"), encode_json().alias("value"))
+    return json_messages(landed_layout(scored_requests_query(requests, fraud_rate)))
 
 
 # Expected-result SQL (DuckDB) for the final state of each stream, over views named
