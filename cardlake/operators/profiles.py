@@ -77,6 +77,30 @@ def merchant_risk_summary(silver: DataFrame) -> DataFrame:
     )
 
 
+TREND_DAYS = 7
+
+
+def merchant_day_risk_trend(silver: DataFrame, days: int = TREND_DAYS) -> DataFrame:
+    """Spend and high-risk share per merchant and date, against the ``days`` calendar dates before.
+
+    Dates without rows count as dates but add nothing. Rows are counted per merchant and date
+    first, so the window sees one row per date however busy a merchant is.
+    """
+    daily = (
+        silver.groupBy(merchant_key("merchant").alias("merchant_key"), "transaction_date")
+        .agg(
+            F.count(F.lit(1)).alias("tx_count"),
+            exact_sum("amount").alias("total_amount"),
+            count_label("is_high_risk").alias("high_risk_tx_count"),
+        )
+    )
+    before = Window.partitionBy("merchant_key").orderBy(F.unix_date("transaction_date")).rangeBetween(-days, -1)
+    return daily.withColumns({
+        "high_risk_share": F.col("high_risk_tx_count") / F.col("tx_count"),
+        "previous_share": F.sum("high_risk_tx_count").over(before) / F.sum("tx_count").over(before),
+    }).withColumn("rising", F.col("high_risk_share") > F.col("previous_share"))
+
+
 # lg of the HLL sketch size: 2^16 buckets give about 0.4% relative standard
 # error, and small sets are kept as exact hash lists.
 HLL_LG_K = 16
@@ -235,6 +259,21 @@ SELECT lower(regexp_replace(merchant, '^\\s+|\\s+$', '', 'g')) AS merchant_key,
 FROM silver GROUP BY 1
 """
 
+MERCHANT_DAY_RISK_TREND_SQL = f"""
+WITH {_SILVER},
+d AS (SELECT lower(regexp_replace(merchant, '^\\s+|\\s+$', '', 'g')) AS merchant_key, transaction_date, COUNT(*) AS tx_count,
+             {EXACT_SUM_SQL.format(c='amount')} AS total_amount,
+             COUNT(*) FILTER (WHERE is_high_risk = 1) AS high_risk_tx_count
+      FROM silver GROUP BY 1, 2)
+SELECT d.*, high_risk_tx_count / tx_count AS high_risk_share, previous_share,
+       high_risk_tx_count / tx_count > previous_share AS rising
+FROM d LEFT JOIN (
+  SELECT d.merchant_key AS k, d.transaction_date AS t, SUM(p.high_risk_tx_count) / SUM(p.tx_count) AS previous_share
+  FROM d JOIN d p ON p.merchant_key IS NOT DISTINCT FROM d.merchant_key
+       AND p.transaction_date BETWEEN d.transaction_date - 7 AND d.transaction_date - 1 GROUP BY ALL)
+  ON k IS NOT DISTINCT FROM merchant_key AND t = transaction_date
+"""
+
 DAILY_TOTALS_SQL = f"""
 WITH {_SILVER}
 SELECT transaction_date, COUNT(*) AS tx_count, {EXACT_SUM_SQL.format(c='amount')} AS total_amount,

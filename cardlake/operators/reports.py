@@ -200,3 +200,9 @@ SELECT card_id, MIN(transaction_date) AS start_date, MAX(transaction_date) AS en
        CAST(SUM(high_risk_tx_count) AS BIGINT) AS high_risk_tx_count, CAST(SUM(tx_count) AS BIGINT) AS tx_count
 FROM f GROUP BY card_id, k
 """
+
+GOLD_COMPACTION_SQL = """
+SELECT DISTINCT * FROM card_day_versions
+WHERE (card_id, transaction_date, batch_id) IN (
+  SELECT (card_id, transaction_date, MAX(batch_id)) FROM card_day_versions GROUP BY card_id, transaction_date)
+"""

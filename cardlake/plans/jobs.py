@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.functions.scoring import DEFAULT_FRAUD_RATE, score_transactions as _score
-from cardlake.operators import layers, profiles, quality, reports
+from cardlake.operators import activity, layers, profiles, quality, reports
 from cardlake.plans import refresh
-from cardlake.schemas import RAW_TXN
+from cardlake.schemas import GOLD, RAW_TXN
 from cardlake.session import new_run_dir
 from cardlake.sources.lakehouse import (
     LakehousePaths,
@@ -27,6 +27,7 @@ from cardlake.sources.lakehouse import (
     write_silver,
 )
 from cardlake.sources.tables import read_table
+from cardlake.streaming.keyed import read_keyed, write_compacted
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,6 +191,16 @@ def card_velocity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.card_velocity_windows(silver_of_raw(spark, data_dir))
 
 
+def merchant_day_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend and high-risk share per merchant and date against the merchant's previous week."""
+    return profiles.merchant_day_risk_trend(silver_of_raw(spark, data_dir))
+
+
+def card_recent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cleaned transaction, what its card did in the 24 hours before."""
+    return activity.card_recent_activity(silver_of_raw(spark, data_dir))
+
+
 def card_transaction_history(spark: SparkSession, data_dir: str, card: str = "C99000001",
                              start: dt.date = dt.date(2024, 2, 1), end: dt.date = dt.date(2024, 2, 29)) -> DataFrame:
     """All silver rows of one card within an inclusive UTC date range."""
@@ -277,6 +288,14 @@ def gold_backfill_dates(spark: SparkSession, data_dir: str, start: dt.date = dt.
     return refresh.backfill_dates(spark, root, start, end)
 
 
+def gold_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the versions that the card-day stream has stored; returns the latest of each card-day."""
+    versions = read_table(spark, data_dir, "card_day_versions")
+    keys, path = ["card_id", "transaction_date"], f"{new_run_dir(spark, 'stream_gold')}/table"
+    write_compacted(versions, path, keys)
+    return read_keyed(spark, path, keys, versions.columns, GOLD)
+
+
 # Graph and model ----------------------------------------------------------
 
 

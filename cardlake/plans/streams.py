@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from cardlake.schemas import AUTH_REQUEST, GOLD_COLUMNS, MESSAGE, SILVER_COLUMNS
 from cardlake.session import new_run_dir
-from cardlake.sources.tables import table_path
+from cardlake.sources.tables import read_table, table_path
 from cardlake.streaming import jobs as sj
 from cardlake.streaming.io import KafkaTopic, StreamRun, file_stream, kafka_stream, parquet_sink, run_to_completion
 from cardlake.streaming.keyed import read_keyed, start_keyed_updates
@@ -143,6 +143,12 @@ def score_and_alert_stream(spark: SparkSession, data_dir: str, run: StreamRun =
     return _append(spark, sj.scored_alerts_query(request_stream(spark, data_dir, run)), "scored_alerts", run)
 
 
+def score_requests_with_history(spark: SparkSession, data_dir: str, run: StreamRun = ONCE) -> DataFrame:
+    """Arriving requests scored, with the stored daily features of each card beside them."""
+    features = read_table(spark, data_dir, "card_day_features")
+    return _append(spark, sj.requests_with_history_query(request_stream(spark, data_dir, run), features), "scored_history", run)
+
+
 def score_and_publish_stream(spark: SparkSession, data_dir: str, run: StreamRun = ONCE) -> DataFrame:
     """Arriving requests scored and published as JSON transaction messages."""
     return _publish(spark, sj.scored_messages_query(request_stream(spark, data_dir, run)), TRANSACTION_TOPIC, run)
@@ -151,7 +157,6 @@ def score_and_publish_stream(spark: SparkSession, data_dir: str, run: StreamRun
 def publish_transactions_json(spark: SparkSession, data_dir: str, kafka: KafkaTopic | None = None) -> DataFrame:
     """Raw-zone rows published as unkeyed JSON messages, one per row (batch)."""
     from cardlake.functions.codec import encode_json
-    from cardlake.sources.tables import read_table
 
     raw = read_table(spark, data_dir, "card_txns")
     values = raw.select(F.lit(None).cast("binary").alias("key"), encode_json().alias("value"))
@@ -171,6 +176,5 @@ def publish_transactions_json(spark: SparkSession, data_dir: str, kafka: KafkaTo
 def message_event_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition arrival lag of the stored topic extract (batch)."""
     from cardlake.operators.messages import decode_messages, message_event_lag as lag
-    from cardlake.sources.tables import read_table
 
     return lag(decode_messages(read_table(spark, data_dir, "txn_messages")))

@@ -82,6 +82,9 @@ GOLD = _struct(
 )
 GOLD_COLUMNS = GOLD.fieldNames()
 
+# Every version of a card-day that the card-day stream has stored.
+CARD_DAY_VERSIONS = T.StructType([*GOLD.fields, T.StructField("batch_id", T.LongType())])
+
 # Unscored transactions awaiting the scoring rules.
 AUTH_REQUEST = _struct(
     [
@@ -137,4 +140,5 @@ TABLE_SCHEMAS = {
     "txn_messages": MESSAGE,
     "landing_lines": LANDING_LINE,
     "card_day_features": GOLD,
+    "card_day_versions": CARD_DAY_VERSIONS,
 }

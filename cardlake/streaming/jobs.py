@@ -19,6 +19,7 @@ from cardlake.functions.codec import encode_json
 from cardlake.functions.measures import exact_sum
 from cardlake.functions.scoring import DEFAULT_FRAUD_RATE, score_transactions
 from cardlake.functions.times import format_event_time, parse_event_time
+from cardlake.operators.activity import above_largest, with_history
 from cardlake.operators.layers import (
     enrich_silver,
     finish_gold,
@@ -128,6 +129,15 @@ def scored_alerts_query(requests: DataFrame, fraud_rate: float = DEFAULT_FRAUD_R
     return scored_requests_query(requests, fraud_rate).where(F.col("is_high_risk") == 1)
 
 
+def requests_with_history_query(requests: DataFrame, features: DataFrame,
+                                fraud_rate: float = DEFAULT_FRAUD_RATE) -> DataFrame:
+    """Scored requests and what the card-days stored before their date say about the card."""
+    scored = scored_requests_query(requests, fraud_rate).select(
+        "transaction_id", "card_id", "amount", "event_time", "risk_score", "is_high_risk"
+    )
+    return with_history(scored, features).withColumn("above_largest", above_largest())
+
+
 def landed_layout(scored: DataFrame) -> DataFrame:
     """Scored requests in the declared transaction layout: event time as UTC
     ISO-8601 text and no boost column."""
@@ -172,3 +182,13 @@ WHERE rn = 1
 """
 
 SCORE_AND_ALERT_STREAM_SQL = f"SELECT * FROM ({_SCORED}) WHERE is_high_risk = 1"
+
+SCORE_REQUESTS_WITH_HISTORY_SQL = f"""
+SELECT r.transaction_id, r.card_id, r.amount, r.event_time, r.risk_score, r.is_high_risk,
+       COUNT(h.card_id) AS history_days, {_SUM.format(c='h.total_amount')} / SUM(h.tx_count) AS usual_amount,
+       SUM(h.high_risk_tx_count) / SUM(h.tx_count) AS usual_high_risk_ratio, MAX(h.max_amount) AS largest_amount,
+       CASE WHEN NOT isnan(r.amount) THEN r.amount > MAX(h.max_amount) END AS above_largest
+FROM (SELECT *, ROW_NUMBER() OVER () AS n FROM ({_SCORED})) r LEFT JOIN card_day_features h
+     ON h.card_id = r.card_id AND h.transaction_date < CAST(r.event_time AT TIME ZONE 'UTC' AS DATE)
+GROUP BY r.n, r.transaction_id, r.card_id, r.amount, r.event_time, r.risk_score, r.is_high_risk
+"""

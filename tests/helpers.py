@@ -9,7 +9,7 @@ import duckdb
 
 from cardlake.schemas import AUTH_REQUEST, GOLD, RAW_TXN
 
-INPUT_TABLES = ["card_txns", "auth_requests", "txn_messages", "landing_lines", "card_day_features"]
+INPUT_TABLES = ["card_txns", "auth_requests", "txn_messages", "landing_lines", "card_day_features", "card_day_versions"]
 
 T0 = dt.datetime(2024, 1, 1, 12, 0, tzinfo=dt.timezone.utc)
 
