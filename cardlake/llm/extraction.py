@@ -4,10 +4,11 @@ Markup is stripped to lines: every border of a block ends one, so nested markup
 empty lines. Elements that never hold an article's text go with their content. So do
 those whose class, id or role names something else, unless the article lies in them.
 
-All text in article and main elements stays. On pages without them, text lengths are
-summed over a sliding window of lines, where link text counts nothing: a sum that reaches
-``BODY_TEXT`` is a surge, one that falls to zero a dive, and the text between them is one
-body. The largest body is the article, with any others that come close to it.
+Text lengths are then summed over a sliding window of lines. Link text counts nothing,
+and where a page has article or main elements, text outside them counts nothing and any text inside
+counts as much as a long line. A sum that reaches ``BODY_TEXT`` is a surge. A window without counted
+text is a dive, and so is a menu, a notice or other text that counts nothing. The text between
+surges and dives is the article, however many bodies it comes in.
 """
 
 from __future__ import annotations
@@ -29,8 +30,15 @@ from cardlake.sources.tables import read_table
 WINDOW_LINES = 4
 #: Characters outside links that make a surge.
 BODY_TEXT = 80
-#: Other bodies stay if they have at least this share of the largest one's text.
-BODY_SHARE = 0.5
+#: Short lines that say who owns a page, and headings of boxes that lead elsewhere.
+NOTICE = re.compile(
+    r"(?:copyright\s*)?(?:©|\(c\)\s*\d{4}|(?<=copyright)\s*\d{4}).*|.*\ball rights reserved\W*", re.I
+)
+PROMPT = re.compile(
+    r"(?:share this(?: article| page| post| story)?|read more|read also|see also|related (?:articles|posts|stories)"
+    r"|advertisement|leave a comment)\W*", re.I,
+)
+WORD = re.compile(r"\w+")
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[/!?a-zA-Z][^>]*(?:>|\Z)""", re.S)
 ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
@@ -87,8 +95,9 @@ class Piece(NamedTuple):
 class Line(NamedTuple):
     text: str
     in_section: bool
-    #: Characters outside links.
+    #: Letters and digits outside links.
     size: int
+    links: int
 
 
 def _is_dropped(tag: str, given: dict[str, str], in_section: bool) -> bool:
@@ -225,47 +234,71 @@ class Page:
         left_out = self._left_out()
         lines: list[Line] = []
         parts: list[str] = []
-        in_section, linked = False, 0
+        plain: list[str] = []
+        in_section, links = False, 0
         for text, aside, section, link in [*self.pieces, Piece(None)]:
             if text is None:
                 joined = " ".join(html.unescape("".join(parts)).split())
-                lines.append(Line(joined, in_section, max(0, len(joined) - linked)))
+                size = sum(map(len, WORD.findall(html.unescape("".join(plain))))) if links else len(joined)
+                lines.append(Line(joined, in_section, size, links))
                 parts.clear()
-                in_section, linked = False, 0
+                plain.clear()
+                in_section, links = False, 0
             elif not left_out[aside]:
                 parts.append(text)
                 in_section |= section > 0
-                linked += len(text) if link else 0
+                if link:
+                    links += 1
+                else:
+                    plain.append(text)
         return lines
 
 
-def main_text(page: str | None) -> str:
-    """The article's blocks joined by blank lines; empty without any text."""
-    lines = Page(page or "").lines()
-    inside = [line.text for line in lines if line.in_section and line.text]
-    if inside:
-        return "\n\n".join(inside)
+def _counted(lines: list[Line]) -> list[int | None]:
+    """What each line adds to the window, or None for text that ends a body."""
+    has_sections = any(line.in_section and line.text for line in lines)
+    counted: list[int | None] = []
+    prompted = False
+    for line in lines:
+        prompted = bool(line.text and PROMPT.fullmatch(line.text)) or prompted and not line.size
+        if not line.text:
+            counted.append(0)
+        elif prompted or has_sections and not line.in_section:
+            counted.append(None)
+        elif has_sections:
+            counted.append(max(line.size, BODY_TEXT))
+        elif not line.size or len(line.text) < BODY_TEXT and NOTICE.fullmatch(line.text):
+            counted.append(None)
+        else:
+            counted.append(line.size)
     filled = [at for at, line in enumerate(lines) if line.text]
     for before, at, after in zip(filled, filled[1:], filled[2:]):
-        if lines[before].size and not lines[at].size and lines[after].size:
-            lines[at] = lines[at]._replace(size=1)  # one link between paragraphs is no list of links
-    bodies: list[list[int]] = []
-    begun: list[int] = []
-    window = most = 0
-    for at, line in enumerate([*lines, *[Line("", False, 0)] * WINDOW_LINES]):
-        window += line.size - (lines[at - WINDOW_LINES].size if at >= WINDOW_LINES else 0)
-        most = max(most, window)
-        if line.size:
-            begun.append(at)
-        elif not window:
-            if most >= BODY_TEXT:
-                bodies.append([n for n in range(begun[0], begun[-1] + 1) if lines[n].text])
-            begun, most = [], 0
-    if not bodies:
-        return "\n\n".join(line.text for line in lines if line.text)
-    weights = [sum(lines[at].size for at in body) for body in bodies]
-    kept = [body for body, weight in zip(bodies, weights, strict=True) if weight >= BODY_SHARE * max(weights)]
-    return "\n\n".join(lines[at].text for body in kept for at in body)
+        if lines[at].links == 1 and not lines[at].size and counted[at] is None and counted[before] and counted[after]:
+            counted[at] = 0 if PROMPT.fullmatch(lines[at].text) else 1  # one link between paragraphs is no menu
+    return counted
+
+
+def main_text(page: str | None) -> str:
+    """The article's blocks joined by blank lines; empty without any text.
+
+    A page too short for a surge keeps all text but menus and notices.
+    """
+    lines = Page(page or "").lines()
+    counted = _counted(lines)
+    article: list[int] = []
+    body: list[int] = []
+    surged = False
+    for at, count in enumerate([*counted, None]):
+        if count:
+            body.append(at)
+        window = [counted[n] for n in range(max(body[0], at - WINDOW_LINES + 1), at + 1)] if body and count is not None else []
+        surged |= sum(window) >= BODY_TEXT
+        if not any(window):
+            article += body if surged else []
+            body, surged = [], False
+    if not article:
+        article = [at for at, count in enumerate(counted) if count]
+    return "\n\n".join(lines[at].text for at in article)
 
 
 @F.pandas_udf(T.StringType())
