@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.functions.times import format_event_time
+from cardlake.llm.tables import store
 
 RECORD_END = "\r\n\r\n"
 #: Shorter payloads are stored again rather than referred to.
@@ -173,6 +174,7 @@ def assemble_transactions(records: DataFrame) -> DataFrame:
     metadata may name the request instead. Records of a capture without a response come
     back with a NULL response.
     """
+    records = store(records, "warc-records")  # or each use below would parse the archive again
     fields = [c for c in records.columns if c != "record_id"]
     whole = F.struct("record_id", *fields)
     answers = records.where("type IN ('response', 'revisit')").select(F.col("record_id").alias("capture_uri"), whole.alias("response"))
