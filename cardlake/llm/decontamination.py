@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardlake.llm.tables import store
+from cardlake.llm.tables import free_name, store
 from cardlake.llm.wordindex import WordIndex
 from cardlake.sources.tables import read_table
 
@@ -175,7 +175,8 @@ def match_benchmark(
     ])
     added = ["n_words", "n_hit", "spans", "items", "contaminated"]
     passed = [c for c in docs.columns if c not in added]
-    found = docs.select(*{*passed, text_col}, F.lit(None).cast(kind).alias("_found"))
+    match = free_name(docs, "match")
+    found = docs.select(*{*passed, text_col}, F.lit(None).cast(kind).alias(match))
 
     for turn, (ids, texts) in enumerate(_blocks(benchmark.select(item_col, item_text_col), block_characters)):
         shared = docs.sparkSession.sparkContext.broadcast((ids, vars(Phrases(texts, window))))
@@ -205,15 +206,15 @@ def match_benchmark(
 
         if turn:
             found = store(found, "benchmark-matches")
-        before = [F.col(f"_found.{c}") for c in ("starts", "stops", "items")]
-        found = found.withColumn("_found", search(F.col(text_col), *before))
+        before = [F.col(f"{match}.{c}") for c in ("starts", "stops", "items")]
+        found = found.withColumn(match, search(F.col(text_col), *before))
     return found.select(
         *passed,
-        "_found.n_words",
-        "_found.n_hit",
-        F.arrays_zip(F.col("_found.starts").alias("start"), F.col("_found.stops").alias("stop")).alias("spans"),
-        "_found.items",
-        F.expr(f"_found.n_hit > 0 AND {CLEAN_SHARE} * _found.n_hit >= _found.n_words").alias("contaminated"),
+        f"{match}.n_words",
+        f"{match}.n_hit",
+        F.arrays_zip(F.col(f"{match}.starts").alias("start"), F.col(f"{match}.stops").alias("stop")).alias("spans"),
+        f"{match}.items",
+        F.expr(f"{match}.n_hit > 0 AND {CLEAN_SHARE} * {match}.n_hit >= {match}.n_words").alias("contaminated"),
     )
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardlake.llm.tables import store
+from cardlake.llm.tables import free_name, store
 from cardlake.sources.tables import read_table
 
 #: Hashed n-gram features.
@@ -219,10 +219,9 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
         for texts in parts:
             yield pd.DataFrame([model.predict(t) for t in texts], columns=kind.names)
 
-    kept = [docs[c] for c in docs.columns if c not in kind.names]
-    return docs.select(*kept, predict(F.col(text_col)).alias("_language")).select(
-        *[c for c in docs.columns if c not in kind.names], "_language.*"
-    )
+    kept = [c for c in docs.columns if c not in kind.names]
+    found = free_name(docs, "predicted")
+    return docs.select(*kept, predict(F.col(text_col)).alias(found)).select(*kept, f"{found}.*")
 
 
 def held_out(id_col: str = "doc_id") -> F.Column:

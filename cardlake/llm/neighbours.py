@@ -125,13 +125,13 @@ def nearest_neighbours(
     Queries are the rows where ``is_query`` holds; candidates are all rows with another
     id. Rows take no part if their id is NULL or their vector is NULL, empty, zero or
     has a NULL or non-finite component. Only vectors of equal length are compared.
-    Repeated rows are one. Equal scores are ranked by id.
+    Rows with equal ids are one, with the smallest of their vectors. Equal scores are ranked by id.
     """
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     usable = F.forall(vector_col, finite) & F.exists(vector_col, lambda x: x != 0)
     points = vectors.where(F.col(id_col).isNotNull() & usable).select(
         F.col(id_col).alias("id"), F.col(vector_col).alias("vector"), is_query.alias("query")
-    ).dropDuplicates(["id"])
+    ).groupBy("id").agg(F.min(F.struct("vector", "query")).alias("row")).select("id", "row.*")
     points = store(points.withColumn("width", F.size("vector")), "vectors")
     total, asked = points.agg(F.count("*"), F.count_if("query")).first()
     shards, blocks = (max(1, -(-n // most)) for n, most in ((total, SHARD_VECTORS), (asked, BLOCK_QUERIES)))

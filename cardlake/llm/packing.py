@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardlake.llm.tables import store
+from cardlake.llm.tables import free_name, store
 from cardlake.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -189,7 +189,8 @@ def pack_pieces(
     """
     pieces = store(pieces.drop("sequence_id", "offset"), "pieces")
     tasks = max(1, -(-pieces.count() // pieces_per_task))
-    dealt = pieces.withColumn("_deal", F.xxhash64(*pieces.columns)).repartition(tasks, "_deal")
+    deal = free_name(pieces, "deal")
+    dealt = pieces.withColumn(deal, F.xxhash64(*pieces.columns)).repartition(tasks, deal)
     schema = T.StructType([
         *pieces.schema.fields,
         T.StructField("sequence_id", T.LongType()),
@@ -203,11 +204,11 @@ def pack_pieces(
             for at in range(0, len(batch), LOOKAHEAD):
                 part = batch.iloc[at : at + LOOKAHEAD].sort_values("length", ascending=False, kind="stable")
                 placed = [sequences.place(int(n)) for n in part["length"]]
-                yield part.drop(columns="_deal").assign(
+                yield part.drop(columns=deal).assign(
                     sequence_id=[first + s for s, _ in placed], offset=[o for _, o in placed]
                 )
 
-    return dealt.sortWithinPartitions("_deal").mapInPandas(pack, schema)
+    return dealt.sortWithinPartitions(deal).mapInPandas(pack, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -1,18 +1,17 @@
-"""Intermediate tables in the cluster's shared folder."""
+"""Intermediate tables in the cluster's shared folder, and names for working columns."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cardlake.session import new_run_dir
+from cardlake.sources.tables import store
 
+__all__ = ["free_name", "store"]
 
-def store(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder under the shared folder and read it back.
 
-    Cuts the lineage: what follows reads the files, so a lost executor costs a
-    reread and not the work that made the rows.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if a column of ``df`` is already called that."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

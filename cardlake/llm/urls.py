@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlake.llm.tables import free_name
 from cardlake.sources.tables import read_table
 
 #: The filter has about so many rules per block of 4 x 64 bits, for some 1 % of false hits.
@@ -68,28 +69,29 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url") -> Data
 
     host, path = host_and_path(F.col(url_col))
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    rows = pages.withColumn("_row", F.xxhash64(*pages.columns)).select(
-        *kept, "_row", host.alias("host"), path.alias("path")
+    row = free_name(pages, "row")
+    rows = pages.withColumn(row, F.xxhash64(*pages.columns)).select(
+        *kept, row, host.alias("host"), path.alias("path")
     )
     counts = F.array(*map(F.lit, shape[1])).cast("array<int>")
     lengths = F.array(*map(F.lit, shape[2])).cast("array<int>")
     fitting = (
-        rows.select("_row", "host", "path", F.explode(counts).alias("labels"))
+        rows.select(row, "host", "path", F.explode(counts).alias("labels"))
         .where(F.size(F.split("host", r"\.")) >= F.col("labels"))
-        .select("_row", "host", "path", "labels", F.explode(lengths).alias("start"))
+        .select(row, "host", "path", "labels", F.explode(lengths).alias("start"))
         .where(F.length("path") >= F.col("start"))
         .withColumn("rule", F.expr("concat(substring_index(host, '.', -labels), substring(path, 1, start))"))
     )
-    possible = fitting.select("_row", "host", "path", "rule", *_bits("rule", blocks)).join(bloom, "block")
+    possible = fitting.select(row, "host", "path", "rule", *_bits("rule", blocks)).join(bloom, "block")
     for word in range(4):
         possible = possible.where(F.col(f"word{word}").bitwiseAND(F.col(f"mask{word}")) != 0)
     exact = listed.select("rule", F.length("host").alias("host_length"), "verdict")
     found = (
-        possible.select("_row", "host", "path", "rule").join(exact, "rule")
-        .groupBy("_row", "host", "path")
+        possible.select(row, "host", "path", "rule").join(exact, "rule")
+        .groupBy(row, "host", "path")
         .agg(F.max(F.struct(F.length("rule").alias("length"), "host_length", "verdict", "rule")).alias("best"))
     )
-    return rows.join(found, ["_row", "host", "path"], "left").select(
+    return rows.join(found, [row, "host", "path"], "left").select(
         *kept, "host", "path", "best.rule", F.coalesce("best.verdict", F.lit(UNLISTED)).alias("verdict")
     )
 
