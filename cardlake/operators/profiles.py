@@ -145,18 +145,23 @@ def card_velocity_windows(silver: DataFrame, window: str = "1 hour", slide: str
     """Bursts of activity: per card and sliding event-time window, the windows
     holding at least ``min_count`` cleaned transactions.
 
-    Each row falls into window/slide windows; the aggregate is partial before
+    A transaction that was landed again counts once: the same id, card, time and amount are
+    one transaction, labelled if any of its rows is. Each transaction falls into window/slide windows; the aggregate is partial before
     the shuffle, so a card with a third of all rows costs one row per window and
     task.
     """
     w = F.window("event_time_utc_ts", window, slide)
+    transactions = silver.groupBy("transaction_id", "card_id", "event_time_utc_ts", "amount").agg(
+        F.bool_or(F.col("is_high_risk") == 1).cast("int").alias("labelled"),
+        F.max(merchant_key("merchant")).alias("merchant_key"),
+    )
     return (
-        silver.groupBy("card_id", w.alias("w"))
+        transactions.groupBy("card_id", w.alias("w"))
         .agg(
-            F.count_distinct("transaction_id").alias("tx_count"),
+            F.count(F.lit(1)).alias("tx_count"),
             exact_sum("amount").alias("total_amount"),
-            count_label("is_high_risk").alias("high_risk_tx_count"),
-            F.count_distinct(merchant_key("merchant")).alias("distinct_merchants"),
+            count_label("labelled").alias("high_risk_tx_count"),
+            F.count_distinct("merchant_key").alias("distinct_merchants"),
         )
         .where(F.col("tx_count") >= F.lit(min_count))
         .select(
@@ -302,13 +307,16 @@ WHERE card_id = 'C99000001' AND transaction_date BETWEEN DATE '2024-02-01' AND D
 
 CARD_VELOCITY_WINDOWS_SQL = f"""
 WITH {_SILVER},
+t AS (
+  SELECT transaction_id, card_id, event_time_utc_ts, amount, bool_or(is_high_risk = 1) AS labelled,
+         MAX(lower(regexp_replace(merchant, '^\\s+|\\s+$', '', 'g'))) AS merchant_key
+  FROM silver GROUP BY ALL),
 w AS (
-  SELECT transaction_id, card_id, amount, is_high_risk, merchant,
+  SELECT card_id, amount, labelled, merchant_key,
          time_bucket(INTERVAL 15 MINUTE, event_time_utc_ts) - k * INTERVAL 15 MINUTE AS window_start
-  FROM silver, range(4) AS r(k))
-SELECT card_id, window_start, window_start + INTERVAL 1 HOUR AS window_end, COUNT(DISTINCT transaction_id) AS tx_count,
-       {EXACT_SUM_SQL.format(c='amount')} AS total_amount,
-       COUNT(*) FILTER (WHERE is_high_risk = 1) AS high_risk_tx_count,
-       COUNT(DISTINCT lower(regexp_replace(merchant, '^\\s+|\\s+$', '', 'g'))) AS distinct_merchants
-FROM w GROUP BY card_id, window_start HAVING COUNT(DISTINCT transaction_id) >= 5
+  FROM t, range(4) AS r(k))
+SELECT card_id, window_start, window_start + INTERVAL 1 HOUR AS window_end, COUNT(*) AS tx_count,
+       {EXACT_SUM_SQL.format(c='amount')} AS total_amount, COUNT(*) FILTER (WHERE labelled) AS high_risk_tx_count,
+       COUNT(DISTINCT merchant_key) AS distinct_merchants
+FROM w GROUP BY card_id, window_start HAVING COUNT(*) >= 5
 """
