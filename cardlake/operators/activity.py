@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.measures import EXACT_SUM_LIMIT, EXACT_SUM_TYPE
 from cardlake.functions.times import MICROS_PER_DAY, utc_date
-from cardlake.operators.layers import EXACT_SUM_SQL, SILVER_SQL
+from cardlake.operators.layers import EXACT_SUM_SQL, SILVER_SQL, TRANSACTION_KEY
 
-TRANSACTION_KEY = ["transaction_id", "card_id", "event_time_utc_ts", "amount"]
 #: Exact sums of amounts from EXACT_SUM_LIMIT on. Amounts that don't fit either type count as infinite.
 LARGE_SUM_TYPE = "decimal(38,8)"
 LARGE_SUM_LIMIT = 1.0e28

@@ -27,6 +27,9 @@ from cardlake.functions.measures import (
 from cardlake.functions.times import parse_event_time, utc_date, utc_hour
 from cardlake.schemas import BRONZE_COLUMNS, GOLD_COLUMNS, SILVER_COLUMNS, TRANSACTION_COLUMNS
 
+#: Rows that agree in these columns are copies of one transaction.
+TRANSACTION_KEY = ["transaction_id", "card_id", "event_time_utc_ts", "amount"]
+
 
 def bronze_rule(event_time_ts: Column | str = "event_time_utc_ts") -> Column:
     """True for rows bronze keeps: id, card, a non-NaN amount and a valid time.
@@ -96,6 +99,22 @@ def to_silver(bronze: DataFrame) -> DataFrame:
     return enrich_silver(bronze.select(*BRONZE_COLUMNS).where(silver_rule())).select(*SILVER_COLUMNS)
 
 
+def one_row_per_transaction(bronze: DataFrame) -> DataFrame:
+    """Bronze rows with the copies of each transaction made one.
+
+    Label and score take their largest value among the copies. The other fields come from one
+    copy, the last in order of those fields, whatever order the rows are in.
+    """
+    scored = ["is_high_risk", "risk_score"]
+    rest = [name for name in BRONZE_COLUMNS if name not in TRANSACTION_KEY + scored]
+    return (
+        bronze.groupBy(*TRANSACTION_KEY)
+        .agg(*[F.max(name).alias(name) for name in scored], F.max(F.struct(*rest)).alias("copy"))
+        .select(*TRANSACTION_KEY, *scored, "copy.*")
+        .select(*BRONZE_COLUMNS)
+    )
+
+
 def gold_measures() -> list[Column]:
     """The card-day aggregate measures, before the derived ratio and flags."""
     return [

@@ -35,6 +35,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return parsed.select(F.inline(F.array(row)))
 
 
+def landed_messages(decoded: DataFrame, topic: str) -> DataFrame:
+    """Decoded messages in the raw zone's layout. ``landing_file`` is the message's place in
+    the topic, by which a rejected one can be looked up."""
+    place = F.concat_ws("/", F.lit(topic), "partition", "offset")
+    return decoded.select(*TRANSACTION_COLUMNS, place.alias("landing_file"), F.col("kafka_timestamp").alias("landed_at"))
+
+
 def high_risk_alerts(decoded: DataFrame) -> DataFrame:
     """Decoded messages labelled exactly 1; nothing else is checked."""
     return decoded.where(F.col("is_high_risk") == 1)

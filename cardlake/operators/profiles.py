@@ -101,6 +101,36 @@ def merchant_day_risk_trend(silver: DataFrame, days: int = TREND_DAYS) -> DataFr
     }).withColumn("rising", F.col("high_risk_share") > F.col("previous_share"))
 
 
+EXPOSURE_DAYS = 30
+
+
+def common_purchase_points(silver: DataFrame, days: int = EXPOSURE_DAYS) -> DataFrame:
+    """Per merchant and date, how many of the cards seen there turn high-risk in the ``days`` dates after,
+    and the same share for all cards of that date.
+
+    A card's next high-risk date is found on one row per card and date, so neither a busy card nor
+    a busy merchant gathers its transactions in one task.
+    """
+    visits = silver.groupBy("card_id", "transaction_date", merchant_key("merchant").alias("merchant_key")).agg(
+        F.max(F.coalesce(F.col("is_high_risk") == 1, F.lit(False))).alias("risky")
+    )
+    later = Window.partitionBy("card_id").orderBy(F.desc("transaction_date")).rowsBetween(Window.unboundedPreceding, -1)
+    next_risky = F.min(F.when(F.col("risky"), F.col("transaction_date"))).over(later)
+    card_days = visits.groupBy("card_id", "transaction_date").agg(F.max("risky").alias("risky")).select(
+        "card_id", "transaction_date",
+        F.coalesce(F.date_diff(next_risky, "transaction_date") <= days, F.lit(False)).alias("hit"),
+    )
+    share = F.count_if("hit") / F.count(F.lit(1))
+    usual = card_days.groupBy("transaction_date").agg(share.alias("usual_share"))
+    at_merchants = visits.join(card_days, ["card_id", "transaction_date"]).groupBy("merchant_key", "transaction_date").agg(
+        F.count(F.lit(1)).alias("cards"), F.count_if("hit").alias("hit_cards"), share.alias("hit_share")
+    )
+    # One row per calendar date.
+    return at_merchants.join(F.broadcast(usual), "transaction_date").select(
+        "merchant_key", "transaction_date", "cards", "hit_cards", "hit_share", "usual_share"
+    )
+
+
 # lg of the HLL sketch size: 2^16 buckets give about 0.4% relative standard
 # error, and small sets are kept as exact hash lists.
 HLL_LG_K = 16
@@ -279,6 +309,20 @@ FROM d LEFT JOIN (
   ON k IS NOT DISTINCT FROM merchant_key AND t = transaction_date
 """
 
+COMMON_PURCHASE_POINTS_SQL = f"""
+WITH {_SILVER},
+v AS (SELECT DISTINCT card_id, transaction_date, lower(regexp_replace(merchant, '^\\s+|\\s+$', '', 'g')) AS merchant_key FROM silver),
+r AS (SELECT DISTINCT card_id, transaction_date FROM silver WHERE is_high_risk = 1),
+h AS (SELECT card_id, transaction_date, EXISTS (
+        SELECT 1 FROM r WHERE r.card_id = d.card_id AND r.transaction_date > d.transaction_date
+                          AND r.transaction_date <= d.transaction_date + 30) AS hit
+      FROM (SELECT DISTINCT card_id, transaction_date FROM v) d),
+u AS (SELECT transaction_date, COUNT(*) FILTER (WHERE hit) / COUNT(*) AS usual_share FROM h GROUP BY 1)
+SELECT merchant_key, transaction_date, COUNT(*) AS cards, COUNT(*) FILTER (WHERE hit) AS hit_cards,
+       COUNT(*) FILTER (WHERE hit) / COUNT(*) AS hit_share, ANY_VALUE(usual_share) AS usual_share
+FROM v JOIN h USING (card_id, transaction_date) JOIN u USING (transaction_date) GROUP BY 1, 2
+"""
+
 DAILY_TOTALS_SQL = f"""
 WITH {_SILVER}
 SELECT transaction_date, COUNT(*) AS tx_count, {EXACT_SUM_SQL.format(c='amount')} AS total_amount,

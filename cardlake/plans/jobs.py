@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.functions.scoring import DEFAULT_FRAUD_RATE, score_transactions as _score
-from cardlake.operators import activity, layers, profiles, quality, reports
+from cardlake.operators import activity, layers, profiles, quality, reports, training
 from cardlake.plans import refresh
 from cardlake.schemas import GOLD, RAW_TXN
 from cardlake.session import new_run_dir
@@ -26,7 +26,7 @@ from cardlake.sources.lakehouse import (
     write_bronze,
     write_silver,
 )
-from cardlake.sources.tables import read_table
+from cardlake.sources.tables import read_table, store
 from cardlake.streaming.keyed import read_keyed, write_compacted
 
 
@@ -196,6 +196,11 @@ def merchant_day_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.merchant_day_risk_trend(silver_of_raw(spark, data_dir))
 
 
+def common_purchase_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants and dates whose cards turn high-risk afterwards, against all cards of the date."""
+    return profiles.common_purchase_points(silver_of_raw(spark, data_dir))
+
+
 def card_recent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cleaned transaction, what its card did in the 24 hours before."""
     return activity.card_recent_activity(silver_of_raw(spark, data_dir))
@@ -296,6 +301,21 @@ def gold_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_keyed(spark, path, keys, versions.columns, GOLD)
 
 
+# Model training and upkeep ------------------------------------------------
+
+
+def point_in_time_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the labelled transactions with what was known of card and merchant at their moment."""
+    transactions = store(training.first_landed_transactions(_raw(spark, data_dir)), "first-landed")
+    return store(training.point_in_time_rows(transactions), "training-table")
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of the raw zone's card-days against those of the stored gold table."""
+    current = layers.card_daily_features(silver_of_raw(spark, data_dir))
+    return training.feature_drift_report(_gold_table(spark, data_dir), current)
+
+
 # Graph and model ----------------------------------------------------------
 
 
