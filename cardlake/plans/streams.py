@@ -17,7 +17,7 @@ from cardlake.session import new_run_dir
 from cardlake.sources.tables import read_table, table_path
 from cardlake.streaming import jobs as sj
 from cardlake.streaming.io import KafkaTopic, StreamRun, file_stream, kafka_stream, parquet_sink, run_to_completion
-from cardlake.streaming.keyed import read_keyed, start_keyed_updates
+from cardlake.streaming.keyed import create_keyed, read_keyed, start_keyed_updates, write_versions
 
 ALERT_TOPIC = "high_risk_alerts"
 TRANSACTION_TOPIC = "transactions"
@@ -132,6 +132,27 @@ def stream_alerts_per_card(spark: SparkSession, data_dir: str, run: StreamRun =
     return _keyed(spark, agg, "alerts_per_card", ["card_id"], run)
 
 
+def alert_cases(spark: SparkSession, data_dir: str, run: StreamRun = ONCE, quiet_hours: int = sj.QUIET_HOURS) -> DataFrame:
+    """Alerts of a card gathered into cases, which late alerts may extend or join.
+
+    After each batch, the cases of the cards it touched are worked out again and stored. Runs on
+    one folder must keep to the same ``quiet_hours``.
+    """
+    folder = run.folder or new_run_dir(spark, "alert_cases")
+    parts = sj.case_parts_query(message_stream(spark, data_dir, run), quiet_hours)
+    no_parts = spark.createDataFrame([], parts.schema)
+    schema = sj.cases_by_card(no_parts, quiet_hours).schema
+    create_keyed(spark, f"{folder}/cases", schema)
+
+    def update_cases(batch: DataFrame, batch_id: int) -> None:
+        stored = read_keyed(batch.sparkSession, f"{folder}/parts", sj.CASE_PART_KEYS, parts.columns, parts.schema)
+        touched = stored.join(batch.select("card_id").distinct(), "card_id", "left_semi")
+        write_versions(sj.cases_by_card(touched, quiet_hours), batch_id, f"{folder}/cases")
+
+    run_to_completion(start_keyed_updates(parts, f"{folder}/parts", f"{folder}/checkpoint", run.trigger, update_cases))
+    return read_keyed(spark, f"{folder}/cases", ["card_id"], schema.fieldNames(), schema).select("card_id", F.inline("cases"))
+
+
 def stream_message_dedup(spark: SparkSession, data_dir: str, run: StreamRun = ONCE) -> DataFrame:
     """First delivery of every transaction id, with its delivery count."""
     agg = sj.message_dedup_query(message_stream(spark, data_dir, run))

@@ -12,13 +12,13 @@ life of the query; on a cluster use the RocksDB state store provider.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.functions.codec import encode_json
 from cardlake.functions.measures import exact_sum
 from cardlake.functions.scoring import DEFAULT_FRAUD_RATE, score_transactions
-from cardlake.functions.times import format_event_time, parse_event_time
+from cardlake.functions.times import MICROS_PER_HOUR, format_event_time, parse_event_time
 from cardlake.operators.activity import above_largest, with_history
 from cardlake.operators.layers import (
     enrich_silver,
@@ -96,6 +96,45 @@ def alerts_per_card_query(messages: DataFrame) -> DataFrame:
     )
 
 
+#: An alert this long after the card's previous one opens a new case.
+QUIET_HOURS = 6
+CASE_PART_KEYS = ["card_id", "period", "transaction_id"]
+
+
+def case_parts_query(messages: DataFrame, quiet_hours: int = QUIET_HOURS) -> DataFrame:
+    """Alerts per card, transaction and period of ``quiet_hours``.
+
+    Two alerts of a card in one period are never further apart than a case allows, so a period
+    always belongs to one case and can be counted before the cases are known.
+    """
+    alerts = keep_valid_event_time(alert_query(messages).where("card_id IS NOT NULL"))
+    period = F.floor(F.unix_micros("event_time_utc_ts") / (quiet_hours * MICROS_PER_HOUR))
+    return alerts.groupBy("card_id", period.alias("period"), "transaction_id").agg(
+        F.min("event_time_utc_ts").alias("first"), F.max("event_time_utc_ts").alias("last"),
+        F.count(F.lit(1)).alias("alerts"), F.max("amount").alias("largest_amount"),
+    )
+
+
+def cases_by_card(parts: DataFrame, quiet_hours: int = QUIET_HOURS) -> DataFrame:
+    """All cases of each card, in order, from its counted periods.
+
+    A card's cases are one value, so new ones replace the old together and joined cases leave no trace.
+    """
+    in_order = Window.partitionBy("card_id").orderBy("period")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    periods = (
+        parts.groupBy("card_id", "period").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .withColumn("opened", F.when(F.coalesce(pause > quiet_hours * MICROS_PER_HOUR, F.lit(True)), F.col("first")))
+        .select("card_id", "period", F.max("opened").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("case_start"))
+    )
+    cases = parts.join(periods, ["card_id", "period"]).groupBy("card_id", "case_start").agg(
+        F.max("last").alias("case_end"), F.sum("alerts").alias("alerts"),
+        F.count_distinct("transaction_id").alias("transactions"), F.max("largest_amount").alias("largest_amount"),
+    )
+    case = F.struct(*[name for name in cases.columns if name != "card_id"])
+    return cases.groupBy("card_id").agg(F.sort_array(F.collect_list(case)).alias("cases"))
+
+
 DEDUP_COLUMNS = ["transaction_id", "partition", "offset", "kafka_timestamp"] + [
     c for c in TRANSACTION_COLUMNS if c != "transaction_id"
 ] + ["deliveries"]
@@ -172,6 +211,16 @@ SELECT card_id, COUNT(*) AS alerts, {_SUM.format(c='amount')} AS total_amount,
 FROM ({_DECODED}) WHERE is_high_risk = 1 GROUP BY card_id
 """
 
+ALERT_CASES_SQL = f"""
+WITH a AS (SELECT * FROM (SELECT *, {_TS.format(c='event_time_utc')} AS ts FROM ({_DECODED}) WHERE is_high_risk = 1)
+           WHERE ts IS NOT NULL AND card_id IS NOT NULL),
+o AS (SELECT *, CASE WHEN ts - LAG(ts) OVER (PARTITION BY card_id ORDER BY ts) <= INTERVAL 6 HOUR THEN 0 ELSE 1 END AS opens FROM a),
+c AS (SELECT *, SUM(opens) OVER (PARTITION BY card_id ORDER BY ts) AS n FROM o)
+SELECT card_id, MIN(ts) AS case_start, MAX(ts) AS case_end, COUNT(*) AS alerts,
+       COUNT(DISTINCT transaction_id) AS transactions, MAX(amount) AS largest_amount
+FROM c GROUP BY card_id, n
+"""
+
 STREAM_MESSAGE_DEDUP_SQL = f"""
 SELECT transaction_id, partition, "offset", kafka_timestamp, card_id, customer_id, merchant, amount, currency,
        country, channel, event_time_utc, is_high_risk, risk_score, deliveries FROM (

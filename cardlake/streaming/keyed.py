@@ -13,6 +13,8 @@ writing batches as before. What it replaces is no longer read and may be deleted
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,21 +28,35 @@ _COMPACTED = "_compacted"
 _UPTO = "upto-"
 
 
-def start_keyed_updates(aggregate: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Run an aggregating stream in update mode into a keyed table at ``path``."""
+def create_keyed(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Make sure that a keyed table exists, so that it reads back as empty before its first batch."""
+    empty = StructType([*schema.fields]).add(BATCH_COLUMN, LongType())
+    spark.createDataFrame([], empty).write.mode("append").partitionBy(BATCH_COLUMN).parquet(path)
+
 
-    # The table exists from the start, so a stream without results reads back as empty.
-    empty = StructType([*aggregate.schema.fields]).add(BATCH_COLUMN, LongType())
-    aggregate.sparkSession.createDataFrame([], empty).write.mode("append").partitionBy(BATCH_COLUMN).parquet(path)
+def write_versions(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Store the new versions of some keys as one batch, in place of what that batch stored before."""
+    (
+        rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH_COLUMN)
+        .parquet(path)
+    )
+
+
+def start_keyed_updates(aggregate: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+                        then: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Run an aggregating stream in update mode into a keyed table at ``path``.
+
+    ``then`` gets each batch and its id once it is stored. It may see a batch again after a failure.
+    """
+    create_keyed(aggregate.sparkSession, path, aggregate.schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
-            .parquet(path)
-        )
+        write_versions(batch, batch_id, path)
+        if then is not None:
+            then(batch, batch_id)
 
     return (
         aggregate.writeStream.outputMode("update")
