@@ -24,7 +24,8 @@ from cardlake.llm.wordindex import WordIndex
 from cardlake.sources.tables import read_table
 
 WINDOW_WORDS = 13
-BLOCK_CHARACTERS = 50_000_000
+#: The phrases of a block take about ten bytes a character in every Python worker.
+BLOCK_CHARACTERS = 5_000_000
 SHARD_CHARACTERS = 8_000_000
 #: A document is contaminated if at least one in so many of its words is covered.
 CLEAN_SHARE = 20

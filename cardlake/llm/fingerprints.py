@@ -6,9 +6,11 @@ a shuffle, and fingerprints that share one are linked. Any two that share a
 variant are within 2r bits of each other, so linking all of them to the smallest
 loses nothing and makes no pairs.
 
-The variants themselves (2,081 for r = 2) never travel: they are dealt out by
-their leading bits, a fingerprint is sent once to every cell that holds one of its
-variants, and the receiving task derives the variants of its own cell.
+Most variants (2,081 for r = 2) never travel: they are dealt out by their leading bits, a
+fingerprint is sent once to every cell that holds one of its variants, and the
+receiving task derives the variants of its own cell. Only where many distinct
+fingerprints lie close together, as those of one template with varying fields do, would a
+cell be too much for a task. Its variants are shuffled one by one.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ HASH_SEED = 42
 #: Fingerprints that one cell receives on average, and variants sorted at a time.
 CELL_FINGERPRINTS = 50_000
 VARIANTS_AT_ONCE = 2_000_000
+#: The variants of cells with more fingerprints are shuffled.
+CROWDED_CELL = 200_000
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -129,12 +133,45 @@ def link_cell(values: np.ndarray, cell: int, bits: int, radius: int) -> np.ndarr
     return _components(len(values), found[:, 0], found[:, 1])
 
 
-def similar_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def _links_by_variant(cells: DataFrame, bits: int, radius: int) -> DataFrame:
+    """Links between fingerprints that share a variant in one of their ``cells``.
+
+    A variant has no more fingerprints than a fingerprint has variants.
+    """
+    low = 64 - bits
+    masks = [_ball(low, radius - flips) for flips in range(radius + 1)]
+
+    def variants(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        step = max(1, VARIANTS_AT_ONCE // len(masks[0]))
+        for part in parts:
+            values = part["fingerprint"].to_numpy(np.int64).view(np.uint64)
+            cell = part["cell"].to_numpy(np.int64).view(np.uint64)
+            flips = np.bitwise_count((values >> np.uint64(low)) ^ cell)
+            inside = (cell << np.uint64(low)) | (values & np.uint64((1 << low) - 1))
+            for count, ball in enumerate(masks):
+                rows = np.flatnonzero(flips == count)
+                for start in range(0, len(rows), step):
+                    some = rows[start : start + step]
+                    yield pd.DataFrame({
+                        "variant": (inside[some][:, None] ^ ball).ravel().view(np.int64),
+                        "fingerprint": np.repeat(values[some].view(np.int64), len(ball)),
+                    })
+
+    met = cells.mapInPandas(variants, "variant long, fingerprint long").groupBy("variant").agg(
+        F.collect_set("fingerprint").alias("met")
+    )
+    pairs = met.where(F.size("met") > 1).select(F.array_min("met").alias("u"), F.explode("met").alias("v")).where("u != v")
+    apart = F.bit_count(F.col("u").bitwiseXOR(F.col("v")))
+    return pairs.where(apart <= 2 * radius)
+
+
+def similar_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS, crowded_cell: int = CROWDED_CELL) -> DataFrame:
     """Links (u, v) that join all fingerprints within ``max_bits`` of each other.
 
     ``fingerprints`` has one long column of distinct values, named fingerprint.
     The links span the same components as all pairs within the bound, and are at
-    most one for each fingerprint and cell. ``max_bits`` must be even.
+    most one for each fingerprint and cell, or variant in a cell with more than
+    ``crowded_cell`` fingerprints. ``max_bits`` must be even.
     """
     if max_bits % 2:
         raise ValueError("max_bits must be even: the ball around each fingerprint has half that radius")
@@ -155,7 +192,16 @@ def similar_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> D
         linked = root != np.arange(len(signed))
         return pd.DataFrame({"u": signed[root[linked]], "v": signed[linked]})
 
-    return cells.groupBy("cell").applyInPandas(link, "u long, v long").distinct()
+    by_cell = lambda some: some.groupBy("cell").applyInPandas(link, "u long, v long")
+    if total <= crowded_cell:
+        return by_cell(cells).distinct()
+    crowded = store(
+        cells.groupBy("cell").count().where(F.col("count") > crowded_cell).select("cell"), "crowded-cells"
+    )
+    if not crowded.head(1):
+        return by_cell(cells).distinct()
+    spread = _links_by_variant(cells.join(crowded, "cell", "left_semi"), bits, radius)
+    return by_cell(cells.join(crowded, "cell", "left_anti")).union(spread).distinct()
 
 
 def near_duplicates(

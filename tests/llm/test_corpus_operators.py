@@ -96,6 +96,26 @@ def test_near_duplicates_link_through_chains(spark):
     }
 
 
+def test_crowded_cells_give_the_same_groups(spark):
+    """Variations of one fingerprint, as one template with varying fields gives them."""
+    draw = random.Random(3)
+    flipped = lambda v, n: v ^ sum(1 << b for b in draw.sample(range(63), n))
+    values = sorted({flipped(0x0123456789ABCDEF, draw.randint(0, 7)) for _ in range(150)} | {draw.getrandbits(63) for _ in range(20)})
+    frame = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+
+    def groups(links):
+        root = {v: v for v in values}
+        for u, v in links:
+            low, high = sorted((root[u], root[v]))
+            root = {k: low if r == high else r for k, r in root.items()}
+        return root
+
+    want = groups((u, v) for u in values for v in values if u < v and (u ^ v).bit_count() <= 4)
+    assert 20 < len(set(want.values())) < 150
+    for crowded in (2, 60, 1000):
+        assert groups(map(tuple, fingerprints.similar_fingerprints(frame, crowded_cell=crowded).collect())) == want
+
+
 def test_near_duplicates_of_odd_documents(spark):
     rows = [(3, None), (1, " "), (2, "A b c d e"), (5, "a B c d\te"), (5, "a B c d\te"), (None, "z"), (9, "x" * 200_000)]
     got = fingerprints.near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
