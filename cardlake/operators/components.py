@@ -16,7 +16,7 @@ checkpoint folder so the lineage stays one round long.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.session import ensure_checkpoint_dir
@@ -40,20 +40,31 @@ def card_customer_edges(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _neighbour_minimum(edges: DataFrame) -> DataFrame:
-    """For each node u, the smallest of u and its neighbours in ``edges``."""
-    return edges.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+def _salt() -> Column:
+    """The task, of those that share a node's edges, that an edge goes to."""
+    return F.pmod(F.xxhash64("v"), F.lit(SALTS)).cast("int")
+
+
+def _neighbour_minimum(edges: DataFrame, joined: Column) -> DataFrame:
+    """For each node u, the smallest of u and its neighbours in ``edges``, and as bits
+    of ``salts`` the salts of those edges that are to be ``joined`` with it."""
+    bit = F.when(joined, F.call_function("shiftleft", F.lit(1), _salt()))
+    return edges.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.bit_or(bit).alias("salts"))
 
 
 def _with_minimum(edges: DataFrame, mins: DataFrame) -> DataFrame:
     """Add to each edge the minimum ``m`` of its ``u``.
 
     The minimums come from an aggregate, whose partitions adaptive execution
-    cannot split, so the edges of a node are dealt out by a salt from ``v``.
+    cannot split, so the edges of a node are dealt out by a salt from ``v``. A minimum
+    is copied to the salts that ``mins`` names, or to all if it has no such column:
+    most nodes have few edges, and so need few copies.
     """
-    salted = edges.withColumn("salt", F.pmod(F.xxhash64("v"), F.lit(SALTS)))
-    copies = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long")))
-    return salted.join(mins.withColumn("salt", copies), ["u", "salt"]).drop("salt")
+    copies = F.sequence(F.lit(0), F.lit(SALTS - 1))
+    if "salts" in mins.columns:
+        copies = F.filter(copies, lambda salt: F.getbit("salts", salt) == 1)
+    dealt = mins.select("u", "m", F.explode(copies).alias("salt"))
+    return edges.withColumn("salt", _salt()).join(dealt, ["u", "salt"]).drop("salt")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -63,7 +74,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
     the small-star step to remove (its minimum ignores them).
     """
     both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    return _with_minimum(both.where(F.col("v") > F.col("u")), _neighbour_minimum(both)).select(
+    larger = F.col("v") > F.col("u")
+    return _with_minimum(both.where(larger), _neighbour_minimum(both, larger)).select(
         F.col("v").alias("u"), F.col("m").alias("v")
     )
 
@@ -73,7 +85,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     oriented = edges.select(
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
     ).where(F.col("u") != F.col("v"))
-    mins = _neighbour_minimum(oriented)
+    mins = _neighbour_minimum(oriented, F.lit(True))
     to_min = _with_minimum(oriented, mins).select(F.col("v").alias("u"), F.col("m").alias("v"))
     self_to_min = mins.select("u", F.col("m").alias("v"))
     return to_min.union(self_to_min).where(F.col("u") != F.col("v")).distinct()

@@ -123,3 +123,16 @@ def test_hub_edges_are_spread_over_tasks(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert sum(sizes) == 20000 and max(sizes) < 10000
+
+
+def test_minimums_are_copied_only_to_tasks_with_edges_of_their_node(spark):
+    """A long chain: each node has at most two edges, so the join gets no more copies than edges."""
+    chain = spark.range(2000).select("id", (F.col("id") + 1).alias("next"))
+    edges = chain.toDF("u", "v").union(chain.select("next", "id"))
+    larger = F.col("v") > F.col("u")
+    mins = components._neighbour_minimum(edges, larger)
+    assert mins.agg(F.sum(F.bit_count("salts"))).first()[0] == 2000
+    joined = components._with_minimum(edges.where(larger), mins).collect()
+    assert sorted(tuple(r[c] for c in ("u", "v", "m")) for r in joined) == [
+        (u, u + 1, max(u - 1, 0)) for u in range(2000)
+    ]
