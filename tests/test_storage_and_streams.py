@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from cardlake.plans import refresh
 from cardlake.schemas import GOLD_COLUMNS, MESSAGE
 from cardlake.sources.lakehouse import LakehousePaths, read_bronze, read_gold, read_silver
+from cardlake.sources.tables import store
 from cardlake.streaming import jobs as sj
 from cardlake.streaming.io import file_stream, parquet_sink, run_to_completion
 from cardlake.streaming.keyed import read_keyed, start_keyed_updates
@@ -208,3 +209,12 @@ def test_hourly_alert_counts_align_hours_and_skip_null_cards(spark, workdir):
     got = sorted((r.window_start.hour, r.alerts, r.distinct_cards) for r in hours.collect())
     # 12:30+02:00 is 10:30 UTC; the invalid time is left out; NULL card counts as an alert only.
     assert got == [(10, 4, 2)]
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {path for path in blocks.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in path}
+    before = shuffled()
+    stored = store(spark.range(1000).selectExpr("id % 100 AS k").groupBy("k").count(), "counts")
+    assert not shuffled() - before
+    assert stored.where("count = 10").count() == 100
