@@ -1,6 +1,7 @@
 """Corpus operators on small made-up rows, against brute force and round trips."""
 
 import hashlib
+import os
 import random
 
 import numpy as np
@@ -12,6 +13,7 @@ from cardlake.llm import (
     archive, chat, decontamination, extraction, fingerprints, language, lines, neighbours, packing, urls,
 )
 from cardlake.llm.tables import store
+from cardlake.sources import tables
 
 DOCS = "doc_id long, text string"
 
@@ -84,6 +86,16 @@ def test_longer_lines_may_differ_in_more_words(spark):
     assert {r["doc_id"] for r in got} == want and 20 < len(want) < 110
 
 
+def test_line_deduplication_keeps_only_tables_that_its_result_reads(spark, monkeypatch):
+    made = []
+    new_run_dir = tables.new_run_dir
+    monkeypatch.setattr(tables, "new_run_dir", lambda *of: made.append(new_run_dir(*of)) or made[-1])
+    got = lines.deduplicate_lines(spark.createDataFrame([(1, "one two three four five six"), (2, "one two three four five")], DOCS))
+    left = [os.path.basename(path).rsplit("-", 1)[0] for path in made if os.path.exists(path.removeprefix("file:"))]
+    assert sorted(left) == ["lines", "repeated-lines"] and len(made) > 5
+    assert {r["doc_id"]: r["lines_removed"] for r in got.collect()} == {1: 0, 2: 1}
+
+
 def test_near_duplicates_link_through_chains(spark):
     values = [0, 0b1111, 0b11111111, (1 << 63) - 1, -1, 0x0F0F0F0F0F0F0F0F]
     frame = spark.createDataFrame([(v,) for v in values], "fingerprint long")
